@@ -1,0 +1,31 @@
+-- The master table: one row per order with lines, its weight, point and deadline.
+WITH geo AS (
+  SELECT CASE WHEN g.province_id IS NULL THEN NULL
+              ELSE lpad(regexp_replace(g.province_id, '\.0$', ''),
+                        CAST(greatest(length(regexp_replace(g.province_id, '\.0$', '')), 2) AS INTEGER), '0') END AS gkey,
+         g.lat, g.lon
+  FROM province_geo g
+),
+rolled AS (
+  SELECT l.order_id,
+         coalesce(sum(CAST(l.quantity AS DOUBLE) * p.unit_weight_kg), 0.0) AS weight_kg,
+         min(p.shelf_life_days) AS shelf_life_days,
+         max(p.production_days) AS production_days
+  FROM order_lines l LEFT JOIN products p ON p.product_id = l.product_id
+  GROUP BY l.order_id
+),
+o AS (
+  SELECT d.plan_id, d.order_id, d.order_date, d.destination_id, r.weight_kg,
+         r.production_days, r.shelf_life_days,
+         d.order_date + CAST(coalesce(r.production_days, 0) + 1 + coalesce(r.shelf_life_days, 1) AS INTEGER)
+                        * INTERVAL 1 DAY AS deadline,
+         t.destination_name, t.listed_km, t.gps_text, t.province_id,
+         CASE WHEN t.province_id IS NULL THEN NULL
+              ELSE lpad(regexp_replace(t.province_id, '\.0$', ''),
+                        CAST(greatest(length(regexp_replace(t.province_id, '\.0$', '')), 2) AS INTEGER), '0') END AS province_key
+  FROM delivery_orders d
+  JOIN rolled r ON r.order_id = d.order_id
+  LEFT JOIN destinations t ON t.destination_id = d.destination_id
+)
+SELECT o.*, geo.lat, geo.lon
+FROM o LEFT JOIN geo ON geo.gkey = o.province_key
