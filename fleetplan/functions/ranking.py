@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplan.functions.joins import small
-from fleetplan.session import cut_lineage
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
@@ -29,9 +29,9 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name:
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    # Materialise once: partition ids and row ids must not change between the
-    # two uses below.
-    tagged = cut_lineage(tagged)
+    # Kept for the two uses below. A lost block is recomputed identically:
+    # the range bounds are fixed once sampled and the sort keys are unique.
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     stats = tagged.groupBy(*g, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

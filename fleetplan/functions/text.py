@@ -1,0 +1,50 @@
+"""Number formatting that stays inside the JVM.
+
+``format_string('%.6f')`` rounds the shortest decimal form of a double half
+up, so ``40.7561925`` (stored as 40.75619249999999…) prints as ``40.756193``.
+``fixed_decimals`` instead rounds the exact binary value, as C's ``printf``
+and Python's ``%.6f`` do: the product ``x·10^d`` is split into a double and
+its exact rounding error (Dekker's two-product), which decides the
+apparent ties; exact ties go to the even neighbour.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SPLIT = 134217729.0  # 2^27 + 1, Veltkamp's splitting constant
+
+
+def _split(a: Column) -> tuple[Column, Column]:
+    t = F.lit(_SPLIT) * a
+    hi = t - (t - a)
+    return hi, a - hi
+
+
+def fixed_decimals(col: Column | str, digits: int = 6) -> Column:
+    """``col`` as text with exactly ``digits`` decimals, correctly rounded; null stays null."""
+    x = F.col(col) if isinstance(col, str) else col
+    a = F.abs(x)
+    scale = float(10**digits)
+    p = a * F.lit(scale)
+    a_hi, a_lo = _split(a)
+    b_hi = _SPLIT * scale - (_SPLIT * scale - scale)
+    b_lo = scale - b_hi
+    err = ((a_hi * F.lit(b_hi) - p) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
+    base = F.floor(p)
+    frac = p - base
+    up = (
+        F.when(frac > 0.5, F.lit(1))
+        .when(frac < 0.5, F.lit(0))
+        .when(err > 0, F.lit(1))
+        .when(err < 0, F.lit(0))
+        .otherwise(F.pmod(base, F.lit(2)).cast("int"))
+    )
+    units = (base + up).cast("long")
+    whole = F.floor(units / F.lit(10**digits)).cast("long")
+    part = F.lpad(F.pmod(units, F.lit(10**digits)).cast("string"), digits, "0")
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
+        F.concat(sign, whole.cast("string"), F.lit("."), part)
+    )

@@ -122,8 +122,10 @@ def fill_coordinates(
         )
         out = out.join(small(places), "province_name", "left")
         fill = F.col("lat").isNull() & F.col("g_lat").isNotNull()
-        out = out.withColumn("lat", F.when(fill, F.col("g_lat")).otherwise(F.col("lat"))).withColumn(
-            "lon", F.when(fill, F.col("g_lon")).otherwise(F.col("lon"))
+        out = out.select(
+            *[c for c in out.columns if c not in ("lat", "lon", "g_lat", "g_lon")],
+            F.when(fill, F.col("g_lat")).otherwise(F.col("lat")).alias("lat"),
+            F.when(fill, F.col("g_lon")).otherwise(F.col("lon")).alias("lon"),
         )
     cols = MASTER_COLUMNS[:-2] + ["province_name", "lat", "lon"]
     return out.select(*cols)
