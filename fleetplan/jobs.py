@@ -309,3 +309,133 @@ def plan_with_sector_zones(spark: SparkSession, folder: str) -> DataFrame:
     b, r = sector_dispatch(spark, folder)
     write_plan(r, output_dir(spark, folder, "sector_plan"))
     return r.final_outcomes()
+
+
+# ---------------------------------------------------------------- k-means and fleet sizing
+
+
+def kmeans_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means zones of each plan with ``k`` = its vehicle lower bound."""
+    from fleetplan.plans import sizing
+
+    b = book(spark, folder)
+    return sizing.kmeans_zones(b, master_of(b))
+
+
+def sweep_zones(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetplan.plans import sizing
+
+    b = book(spark, folder)
+    return sizing.sweep_zones(b, master_of(b))
+
+
+def _sizing(spark: SparkSession, folder: str):
+    from fleetplan.plans import sizing
+
+    b = book(spark, folder)
+    m = master_of(b)
+    return b, m, sizing.size_fleet(b, m)
+
+
+def score_sweep_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Feasibility and total zone cost of every ``(plan_id, k)`` candidate of the sweep."""
+    return _sizing(spark, folder)[2].scores
+
+
+def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones of each plan's cheapest feasible zone count, with that count and its cost."""
+    s = _sizing(spark, folder)[2]
+    return s.best_zones.join(s.best.select("plan_id", "cost_eur"), "plan_id", "inner")
+
+
+def ideal_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetplan.plans import sizing
+
+    b, m, s = _sizing(spark, folder)
+    return sizing.ideal_fleet(s, m, b.vehicle_types)
+
+
+def _fleet_zoning(b: OrderBook, m: DataFrame, fleets: DataFrame) -> DataFrame:
+    """K-means zones with one zone per vehicle of the given fleet (capped at orders and points)."""
+    from fleetplan.operators import kmeans
+
+    vehicles = loading.rank_vehicles(fleets, b.vehicle_types).groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("vehicles")
+    )
+    orders = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    cands = vehicles.join(orders, "plan_id", "inner").select(
+        "plan_id", F.least("vehicles", "orders").cast("int").alias("k")
+    )
+    zones = kmeans.kmeans_candidates(m, cands).drop("k")
+    # Plans without vehicles still zone their orders (one zone), so every order gets an outcome.
+    rest = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).join(
+        cands.select("plan_id"), "plan_id", "left_anti"
+    )
+    lone = kmeans.kmeans_candidates(rest, rest.select("plan_id").distinct().withColumn("k", F.lit(1))).drop("k")
+    known = b.plans.select("plan_id")
+    z = zones.unionByName(lone).join(known, "plan_id", "left_semi")
+    return z.join(m.drop("plan_id"), "order_id", "inner")
+
+
+def fleet_dispatch(spark: SparkSession, folder: str, fleets: DataFrame | None = None,
+                   master: DataFrame | None = None) -> tuple[OrderBook, DispatchResult]:
+    b = book(spark, folder)
+    m = master if master is not None else master_of(b)
+    f = fleets if fleets is not None else b.fleets
+    zoned = _fleet_zoning(b, m, f)
+    return b, dispatch(b, m, zoned, fleets=f)
+
+
+def plan_with_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means zones per vehicle of each plan's fleet; load, sequence; final outcome of every order."""
+    return fleet_dispatch(spark, folder)[1].final_outcomes()
+
+
+def write_plan_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan with the given fleets and save accepted orders, rejected orders and loads; count what was saved."""
+    from fleetplan.sources.plan_outputs import write_plan
+
+    _, r = fleet_dispatch(spark, folder)
+    paths = write_plan(r, output_dir(spark, folder, "fleet_plan"))
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def plan_auto(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and save the master, size the ideal fleet, plan every plan with it on the winning zones, save all."""
+    from fleetplan.plans import sizing
+    from fleetplan.sources.plan_outputs import write_plan
+
+    b = book(spark, folder)
+    saved = store.save(master_ops.build_master(b), output_dir(spark, folder, "master"))
+    m = spark.read.schema(MASTER_SCHEMA).parquet(saved).persist(StorageLevel.MEMORY_AND_DISK)
+    s = sizing.size_fleet(b, m)
+    fleet = sizing.recommended_fleets(s)
+    out = output_dir(spark, folder, "auto_plan")
+    store.save(sizing.ideal_fleet(s, m, b.vehicle_types), f"{out}/ideal_fleet")
+    zoned = s.best_zones.drop("k", "centre_lat", "centre_lon").join(m.drop("plan_id"), "order_id", "inner")
+    r = dispatch(b, m, zoned, fleets=fleet)
+    write_plan(r, out)
+    return r.final_outcomes()
+
+
+def replan_saved_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-plan from the saved master table with the given fleets, skipping enrichment; replace outputs."""
+    from fleetplan.sources.plan_outputs import write_plan
+
+    b = book(spark, folder)
+    where = output_dir(spark, folder, "master")
+    try:
+        store.latest(spark, where)
+    except store.NothingSavedError:
+        store.save(master_ops.build_master(b), where)
+    m = store.load(spark, where, MASTER_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    _, r = fleet_dispatch(spark, folder, master=m)
+    write_plan(r, output_dir(spark, folder, "replan"))
+    return r.final_outcomes()
