@@ -2,7 +2,9 @@
 
 A side is broadcast only when its row count, measured at plan-building
 time, is within a bound; otherwise the join is left to Catalyst and AQE,
-which shuffle both sides (and split skewed partitions).
+which shuffle both sides (and split skewed partitions). The measurement is
+remembered per logical plan, so a catalogue table used by many joins is
+counted once per session.
 """
 
 from __future__ import annotations
@@ -12,8 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetplan.config import BROADCAST_MAX_ROWS
 
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    fits = _checked.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = fits
+    return F.broadcast(df) if fits else df

@@ -15,6 +15,7 @@ another fold.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ def rank_orders(zoned: DataFrame, centres: DataFrame) -> DataFrame:
     )
     return rank_within(j, k, ["distance_deg", "order_id"], "order_rank").select(
         *k, "order_id", "weight_kg", "distance_deg", "order_rank"
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 _ACC_TYPE = "array<struct<rank:int,order_id:bigint,w:double,stop_no:int,load:double>>"
@@ -111,34 +112,31 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
     cand = ranked.join(
         matches.where(F.col("route_id").isNotNull()).select(*k, "route_id", "capacity_kg"), k, "inner"
     ).select("plan_id", "route_id", "capacity_kg", "order_id", "order_rank", "weight_kg")
-    cand = cand.where(F.col("weight_kg") <= F.col("capacity_kg"))
-    sizes = cand.groupBy("plan_id", "route_id").agg(F.max("order_rank").alias("last_rank"))
-    state = cut_lineage(
-        sizes.select("plan_id", "route_id", "last_rank", F.lit(0).alias("pos"), F.lit(0.0).alias("load"),
-                     F.lit(0).alias("stops"))
+    cand = cand.where(F.col("weight_kg") <= F.col("capacity_kg")).persist(StorageLevel.MEMORY_AND_DISK)
+    r = ["plan_id", "route_id"]
+    # Round one starts every route empty; later rounds carry (pos, load, stops).
+    state = cand.groupBy(*r).agg(F.max("order_rank").alias("last_rank")).select(
+        *r, "last_rank", F.lit(0).alias("pos"), F.lit(0.0).alias("load"), F.lit(0).alias("stops")
     )
     accepted_parts: list[DataFrame] = []
     while True:
-        open_cand = cand.join(state, ["plan_id", "route_id"], "inner").where(
+        open_cand = cand.join(state, r, "inner").where(
             (F.col("order_rank") > F.col("pos")) & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load"))
         )
-        start = open_cand.groupBy("plan_id", "route_id").agg(F.min("order_rank").alias("s0"))
-        slice_ = open_cand.join(start, ["plan_id", "route_id"], "inner").where(
-            F.col("order_rank") < F.col("s0") + F.lit(chunk)
+        start = open_cand.groupBy(*r).agg(F.min("order_rank").alias("s0"))
+        slice_ = open_cand.join(start, r, "inner").where(F.col("order_rank") < F.col("s0") + F.lit(chunk))
+        folded = cut_lineage(
+            _fold_chunk(slice_, stop_limit).join(state.select(*r, "last_rank"), r, "inner")
         )
-        folded = cut_lineage(_fold_chunk(slice_, stop_limit).join(
-            state.select("plan_id", "route_id", "last_rank"), ["plan_id", "route_id"], "inner"))
         accepted_parts.append(
-            folded.select("plan_id", "route_id", F.explode("f.acc").alias("a")).select(
-                "plan_id", "route_id", "a.rank", "a.order_id", "a.w", "a.stop_no", "a.load"
+            folded.select(*r, F.explode("f.acc").alias("a")).select(
+                *r, "a.rank", "a.order_id", "a.w", "a.stop_no", "a.load"
             )
         )
         end = F.col("s0") + F.lit(chunk - 1)
-        state = cut_lineage(
-            folded.where((F.col("f.stops") < stop_limit) & (end < F.col("last_rank"))).select(
-                "plan_id", "route_id", "last_rank", end.cast("int").alias("pos"),
-                F.col("f.load").alias("load"), F.col("f.stops").alias("stops"),
-            )
+        state = folded.where((F.col("f.stops") < stop_limit) & (end < F.col("last_rank"))).select(
+            *r, "last_rank", end.cast("int").alias("pos"), F.col("f.load").alias("load"),
+            F.col("f.stops").alias("stops"),
         )
         if state.isEmpty():
             break

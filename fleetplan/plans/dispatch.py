@@ -17,6 +17,7 @@ from fleetplan.config import STOP_LIMIT
 from fleetplan.operators import loading, reports, routing
 from fleetplan.operators.profiles import minutes_to_deadline
 from fleetplan.operators.zoning import zone_profile
+from fleetplan.session import cut_lineage
 from fleetplan.sources.book import OrderBook
 
 
@@ -68,9 +69,11 @@ def dispatch(book: OrderBook, master: DataFrame, zoned: DataFrame, fleets: DataF
     book.require("plans", "vehicle_types")
     fleets = fleets if fleets is not None else book.fleets
     vt = book.vehicle_types
-    zoned = zoned.persist(StorageLevel.MEMORY_AND_DISK)
+    # The zoning may come from a long iterative plan (the k-means sweep); a
+    # checkpoint keeps every later plan short.
+    zoned = cut_lineage(zoned)
     profile = profile if profile is not None else zone_profile(zoned)
-    vehicles = loading.rank_vehicles(fleets, vt)
+    vehicles = cut_lineage(loading.rank_vehicles(fleets, vt))
     ranked_zones = loading.rank_zones(profile)
     matches = loading.match_vehicles(ranked_zones, vehicles).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = loading.rank_orders(zoned, profile)

@@ -100,14 +100,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
 
 
-def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str]) -> OrderBook:
+def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str], null_value: str = "") -> OrderBook:
     """Read an order book from comma-separated files with one header row.
 
     ``paths`` is a folder holding ``<table>.csv`` (a file or a folder of part
     files) or a mapping from table name to path. Every column is read as
     text and then cast by header name to its declared type, so codes such as
     ``09`` keep their zeros and no types are guessed. A missing required
-    table fails the load; a missing optional table is skipped.
+    table fails the load; a missing optional table is skipped. A field equal
+    to ``null_value`` reads as null; with a marker such as ``\\N`` a quoted
+    empty field stays an empty string.
     """
     if isinstance(paths, str):
         base = paths.rstrip("/")
@@ -125,6 +127,7 @@ def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str]) -> OrderB
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("nullValue", null_value)
             .csv(path)
         )
         frames[table] = raw
