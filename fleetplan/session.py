@@ -30,6 +30,7 @@ def local_session(app: str = "fleetplan", cores: int = 8, partitions: int = 8) -
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.maxPlanStringLength", "200000")
         .config("spark.driver.memory", "16g")
     )
     spark = builder.getOrCreate()
