@@ -20,6 +20,10 @@ from fleetplan.schemas import MASTER_COLUMNS
 from fleetplan.sources.book import OrderBook
 
 
+# Exact type for summing line weights: 12 decimals, far beyond any scale.
+WEIGHT_SUM_TYPE = "decimal(38,12)"
+
+
 def line_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with ``line_kg = quantity × unit_weight_kg`` and its product's days.
 
@@ -38,9 +42,14 @@ def line_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def rollup_orders(weighted_lines: DataFrame) -> DataFrame:
-    """Per order: total weight (0 when no term is known), shortest shelf life, longest production."""
+    """Per order: total weight (0 when no term is known), shortest shelf life, longest production.
+
+    Line weights are summed as decimals, so an order's weight does not depend
+    on the order in which its lines are added (partitioning, arrival order).
+    """
+    exact = F.sum(F.col("line_kg").cast(WEIGHT_SUM_TYPE)).cast("double")
     return weighted_lines.groupBy("order_id").agg(
-        F.coalesce(F.sum("line_kg"), F.lit(0.0)).alias("weight_kg"),
+        F.coalesce(exact, F.lit(0.0)).alias("weight_kg"),
         F.min("shelf_life_days").alias("shelf_life_days"),
         F.max("production_days").alias("production_days"),
     )
