@@ -356,27 +356,23 @@ def ideal_fleet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fleet_zoning(b: OrderBook, m: DataFrame, fleets: DataFrame) -> DataFrame:
-    """K-means zones with one zone per vehicle of the given fleet (capped at orders and points)."""
+    """K-means zones with one zone per vehicle of the given fleet (capped at orders and points).
+
+    Plans without vehicles still get one zone, so every order receives an
+    outcome (``no_vehicle``); all candidates run in one k-means job.
+    """
     from fleetplan.operators import kmeans
 
+    located = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     vehicles = loading.rank_vehicles(fleets, b.vehicle_types).groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("vehicles")
     )
-    orders = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    cands = vehicles.join(orders, "plan_id", "inner").select(
-        "plan_id", F.least("vehicles", "orders").cast("int").alias("k")
-    )
-    zones = kmeans.kmeans_candidates(m, cands).drop("k")
-    # Plans without vehicles still zone their orders (one zone), so every order gets an outcome.
-    rest = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).join(
-        cands.select("plan_id"), "plan_id", "left_anti"
+    orders = located.groupBy("plan_id").agg(F.count(F.lit(1)).alias("orders"))
+    cands = orders.join(vehicles, "plan_id", "left").select(
+        "plan_id", F.greatest(F.least(F.coalesce("vehicles", F.lit(1)), "orders"), F.lit(1)).cast("int").alias("k")
     )
-    lone = kmeans.kmeans_candidates(rest, rest.select("plan_id").distinct().withColumn("k", F.lit(1))).drop("k")
-    known = b.plans.select("plan_id")
-    z = zones.unionByName(lone).join(known, "plan_id", "left_semi")
-    return z.join(m.drop("plan_id"), "order_id", "inner")
+    zones = kmeans.kmeans_candidates(located, cands).drop("k").join(b.plans.select("plan_id"), "plan_id", "left_semi")
+    return zones.join(m.drop("plan_id"), "order_id", "inner")
 
 
 def fleet_dispatch(spark: SparkSession, folder: str, fleets: DataFrame | None = None,
