@@ -22,11 +22,9 @@ def plan_tables(result) -> dict:
     o = result.outcomes
     accepted = (
         o.where(F.col("outcome") == "accepted")
-        .select("order_id", "route_id", "vehicle_type_id")
+        .select("plan_id", "order_id", "route_id", "vehicle_type_id")
         .join(result.master.select("order_id", "lat", "lon", "weight_kg", "deadline"), "order_id", "inner")
-        .join(result.classes.select("plan_id", "route_id", "type_name").join(
-            o.select("order_id", "plan_id", "route_id"), ["plan_id", "route_id"], "inner").select("order_id", "type_name"),
-            "order_id", "left")
+        .join(result.classes.select("plan_id", "route_id", "type_name"), ["plan_id", "route_id"], "left")
         .select(*ACCEPTED_COLUMNS)
     )
     rejected = (

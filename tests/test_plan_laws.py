@@ -123,3 +123,16 @@ def test_timeline_over_the_sequence_reproduces_its_clock(fleet_plan):
     j = tl.join(r.sequence.select("plan_id", "route_id", "stop_seq", F.col("elapsed_min").alias("e")),
                 ["plan_id", "route_id", "stop_seq"])
     assert j.where(F.abs(F.col("elapsed_min") - F.col("e")) > 1e-6).count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd):
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            b, r = jobs.sector_dispatch(spark, odd)
+            return r.final_outcomes().join(r.admissions.select("order_id", "load_kg"), "order_id", "left").collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    a, b = run(3), run(11)
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
