@@ -302,6 +302,12 @@ def depot_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.depot_cost_summary(r.loads, b.plans)
 
 
+def route_sequence_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Driven km and cost along each sequenced sector route, next to the centre-based estimate."""
+    b, r = sector_dispatch(spark, folder)
+    return reports.route_sequence_cost(r.sequence, r.stops, r.loads, b.vehicle_types)
+
+
 def plan_with_sector_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Plan all plans with sector zones and their fleets; save outputs; return final outcomes."""
     from fleetplan.sources.plan_outputs import write_plan

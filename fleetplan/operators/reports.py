@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplan.config import COST_RADIUS_KM, EFFICIENCY_THRESHOLD_EUR, SAVING_THRESHOLD_EUR, SPREAD_FACTOR
+from fleetplan.config import (
+    COST_RADIUS_KM,
+    EFFICIENCY_THRESHOLD_EUR,
+    LEG_RADIUS_KM,
+    SAVING_THRESHOLD_EUR,
+    SPREAD_FACTOR,
+)
 from fleetplan.functions.geo import haversine_km
 from fleetplan.functions.joins import small
 from fleetplan.functions.text import fixed_decimals
@@ -225,3 +231,32 @@ def depot_cost_summary(loads: DataFrame, plans: DataFrame) -> DataFrame:
             F.sum("load_kg").alias("load_kg"), F.sum("cost_eur").alias("cost_eur"),
         )
     )
+
+
+def route_sequence_cost(sequence: DataFrame, stops: DataFrame, loads: DataFrame, vehicle_types: DataFrame,
+                        radius: float = LEG_RADIUS_KM) -> DataFrame:
+    """Per sequenced route: km actually driven along the stop order, and its cost next to the estimate.
+
+    Driven km is the sum of legs between visited stops plus the closing leg
+    from the last visited stop back to the first; the cost uses the route's
+    class rates, like the centre-based estimate of ``route_loads``.
+    """
+    r = ["plan_id", "route_id"]
+    pts = stops.select(*r, "order_id", "lat", "lon")
+    visits = sequence.where(~F.col("is_return"))
+    legs = visits.groupBy(*r).agg(
+        F.sum("km_from_prev").alias("legs_km"), F.count(F.lit(1)).alias("stops_visited"),
+        F.max_by("order_id", "stop_seq").alias("last_id"), F.min_by("order_id", "stop_seq").alias("first_id"),
+    )
+    first = pts.select(*r, F.col("order_id").alias("first_id"), F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"))
+    last = pts.select(*r, F.col("order_id").alias("last_id"), F.col("lat").alias("l_lat"), F.col("lon").alias("l_lon"))
+    j = legs.join(first, [*r, "first_id"], "inner").join(last, [*r, "last_id"], "inner")
+    driven = F.col("legs_km") + haversine_km("l_lat", "l_lon", "f_lat", "f_lon", radius)
+    rates = small(vehicle_types.select("vehicle_type_id", "fixed_cost_eur", "cost_per_km_eur"))
+    est = loads.select(*r, "vehicle_type_id", F.col("km").alias("estimated_km"), F.col("cost_eur").alias("estimated_cost_eur"))
+    out = j.select(*r, "stops_visited", driven.alias("driven_km")).join(est, r, "inner").join(rates, "vehicle_type_id", "left")
+    return out.select(
+        *r, "vehicle_type_id", "stops_visited", "driven_km", "estimated_km",
+        (F.col("fixed_cost_eur") + F.col("driven_km") * F.col("cost_per_km_eur")).alias("driven_cost_eur"),
+        "estimated_cost_eur",
+    )

@@ -161,3 +161,16 @@ def test_kpi_and_verdict_thresholds(spark):
                                      "plan_id long, outcome string")
     v = {r["plan_id"]: r["verdict"] for r in reports.compare_fleets(scores, kpis, outcomes).collect()}
     assert v == {1: "not_viable", 2: "efficient", 3: "wasteful"}
+
+
+def test_route_sequence_cost(spark, vehicle_types):
+    stops = _stops(spark, [0.0, 1.0, 2.0, 6.0], [None, 100.0, 1000.0, 2000.0])
+    seq = routing.sequence_stops(stops)
+    loads = spark.createDataFrame([(1, 1, 2, 10.0, 100.0)],
+                                  "plan_id long, route_id int, vehicle_type_id long, km double, cost_eur double")
+    r = reports.route_sequence_cost(seq, stops, loads, vehicle_types).first()
+    km_per_deg = 6371.0 * math.pi / 180
+    # Visits longitudes 0, 2, 6, then closes back to 0.
+    assert math.isclose(r["driven_km"], 12 * km_per_deg, rel_tol=1e-9)
+    assert r["stops_visited"] == 3
+    assert math.isclose(r["driven_cost_eur"], 150.0 + 12 * km_per_deg * 0.35, rel_tol=1e-9)
