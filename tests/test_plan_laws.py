@@ -136,3 +136,21 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
 
     a, b = run(3), run(11)
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_auto_plan_serves_feasible_plans_at_the_predicted_cost(spark, tiny):
+    from fleetplan.plans import sizing
+    from fleetplan.plans.dispatch import dispatch
+
+    b = jobs.book(spark, tiny)
+    m = jobs.master_of(b)
+    s = sizing.size_fleet(b, m)
+    zoned = s.best_zones.drop("k", "centre_lat", "centre_lon").join(m.drop("plan_id"), "order_id", "inner")
+    r = dispatch(b, m, zoned, fleets=sizing.recommended_fleets(s))
+    best = {x["plan_id"]: x["cost_eur"] for x in s.best.collect()}
+    assert best
+    kpis = {x["plan_id"]: x["total_cost_eur"] for x in r.kpis().collect()}
+    for plan, cost in best.items():
+        assert math.isclose(kpis[plan], cost, rel_tol=1e-9)
+    rejected = r.outcomes.where(F.col("outcome").isin("rejected_stops", "rejected_weight", "no_vehicle"))
+    assert rejected.join(s.best.select("plan_id"), "plan_id", "left_semi").count() == 0
