@@ -42,21 +42,35 @@ def _minutes_sql(km: str, speed: str) -> str:
     return f"(CASE WHEN {speed} > 0 THEN {km} / ({speed} / 60.0D) ELSE 0.0D END)"
 
 
-def sequence_stops(stops: DataFrame, rules: ClockRules = ClockRules(), radius: float = LEG_RADIUS_KM) -> DataFrame:
-    """Nearest feasible next stop from the route's first order; unreachable orders are left out.
-
-    Stop 0 is the order with ``stop_no`` 1 (its deadline is not checked).
-    At each step the unvisited order whose arrival clock meets its deadline
-    and that is fewest km away (rounded to 9 decimals, ties to the smaller
-    ``stop_no``) is visited next. The route ends when none qualifies, and
-    stop 0 is repeated as the return entry, which is not timed.
+def sequence_stops(stops: DataFrame, rules: ClockRules = ClockRules(), radius: float = LEG_RADIUS_KM,
+                   origin: str = "first_stop", hubs: DataFrame | None = None) -> DataFrame:
+    """Nearest feasible next stop from the route's origin; unreachable orders are left out.
+
+    With ``origin="first_stop"`` stop 0 is the order with ``stop_no`` 1 (its
+    deadline is not checked). With ``origin="hub"`` stop 0 is the plan's hub
+    (from ``hubs``: ``plan_id, hub_lat, hub_lon``; its entries have a null
+    ``order_id``) and every order's deadline is checked. At each step the
+    unvisited order whose arrival clock meets its deadline and that is
+    fewest km away (rounded to 9 decimals, ties to the smaller ``stop_no``)
+    is visited next. The route ends when none qualifies, and stop 0 is
+    repeated as the return entry, which is not timed.
     """
+    item = F.struct("stop_no", "order_id", "lat", "lon", F.col("minutes_to_deadline").alias("mtd"))
     per_route = stops.groupBy("plan_id", "route_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("stop_no", "order_id", "lat", "lon", F.col("minutes_to_deadline").alias("mtd")))
-        ).alias("s"),
-        F.first("speed_kmh").alias("speed"),
+        F.array_sort(F.collect_list(item)).alias("s"), F.first("speed_kmh").alias("speed"),
     )
+    if origin == "hub":
+        if hubs is None:
+            raise ValueError("origin='hub' needs the plans' hub coordinates")
+        hub = F.struct(
+            F.lit(0).alias("stop_no"), F.lit(None).cast("bigint").alias("order_id"), F.col("hub_lat").alias("lat"),
+            F.col("hub_lon").alias("lon"), F.lit(None).cast("double").alias("mtd"),
+        )
+        per_route = per_route.join(small(hubs.select("plan_id", "hub_lat", "hub_lon")), "plan_id", "inner").select(
+            "plan_id", "route_id", F.concat(F.array(hub), F.col("s")).alias("s"), "speed"
+        )
+    elif origin != "first_stop":
+        raise ValueError(f"unknown origin {origin!r}")
     km = haversine_sql("element_at(s, st.cur).lat", "element_at(s, st.cur).lon",
                        "element_at(s, j).lat", "element_at(s, j).lon", radius)
     t = _minutes_sql("c.km", "speed")

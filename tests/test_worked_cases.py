@@ -174,3 +174,12 @@ def test_route_sequence_cost(spark, vehicle_types):
     assert math.isclose(r["driven_km"], 12 * km_per_deg, rel_tol=1e-9)
     assert r["stops_visited"] == 3
     assert math.isclose(r["driven_cost_eur"], 150.0 + 12 * km_per_deg * 0.35, rel_tol=1e-9)
+
+
+def test_sequence_from_the_hub(spark):
+    stops = _stops(spark, [1.0, 2.0, 6.0], [100.0, 1000.0, 2000.0])
+    hubs = spark.createDataFrame([(1, 0.0, 0.0)], "plan_id long, hub_lat double, hub_lon double")
+    seq = routing.sequence_stops(stops, origin="hub", hubs=hubs).orderBy("stop_seq").collect()
+    assert [r["order_id"] for r in seq] == [None, 2, 3, None]
+    assert [r["is_return"] for r in seq] == [False, False, False, True]
+    assert [round(r["elapsed_min"], 2) for r in seq[1:3]] == [232.39, 1407.17]
