@@ -220,8 +220,8 @@ def rank_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_dispatch(spark: SparkSession, folder: str) -> tuple[OrderBook, DispatchResult]:
     b = book(spark, folder)
-    m, z, prof = _sector(b)
-    return b, dispatch(b, m, z, profile=prof)
+    m = master_of(b)
+    return b, dispatch(b, m, zoning.sector_zones(m, b.plans))
 
 
 def admit_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def dispatch(book: OrderBook, master: DataFrame, zoned: DataFrame, fleets: DataF
     # checkpoint keeps every later plan short.
     zoned = cut_lineage(zoned)
     profile = profile if profile is not None else zone_profile(zoned)
-    vehicles = cut_lineage(loading.rank_vehicles(fleets, vt))
+    vehicles = loading.rank_vehicles(fleets, vt).persist(StorageLevel.MEMORY_AND_DISK)
     ranked_zones = loading.rank_zones(profile)
     matches = loading.match_vehicles(ranked_zones, vehicles).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = loading.rank_orders(zoned, profile)
