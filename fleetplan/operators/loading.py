@@ -114,17 +114,18 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
     ).select("plan_id", "route_id", "capacity_kg", "order_id", "order_rank", "weight_kg")
     cand = cand.where(F.col("weight_kg") <= F.col("capacity_kg")).persist(StorageLevel.MEMORY_AND_DISK)
     r = ["plan_id", "route_id"]
-    # Round one starts every route empty; later rounds carry (pos, load, stops).
-    state = cand.groupBy(*r).agg(F.max("order_rank").alias("last_rank")).select(
-        *r, "last_rank", F.lit(0).alias("pos"), F.lit(0.0).alias("load"), F.lit(0).alias("stops")
+    # Round one starts every route empty at its first order that fits; later
+    # rounds start at the first order after the folded slice that still fits.
+    state = cand.groupBy(*r).agg(F.max("order_rank").alias("last_rank"), F.min("order_rank").alias("s0")).select(
+        *r, "last_rank", "s0", F.lit(0.0).alias("load"), F.lit(0).alias("stops")
     )
     accepted_parts: list[DataFrame] = []
     while True:
-        open_cand = cand.join(state, r, "inner").where(
-            (F.col("order_rank") > F.col("pos")) & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load"))
+        slice_ = cand.join(state, r, "inner").where(
+            (F.col("order_rank") >= F.col("s0"))
+            & (F.col("order_rank") < F.col("s0") + F.lit(chunk))
+            & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load"))
         )
-        start = open_cand.groupBy(*r).agg(F.min("order_rank").alias("s0"))
-        slice_ = open_cand.join(start, r, "inner").where(F.col("order_rank") < F.col("s0") + F.lit(chunk))
         folded = cut_lineage(
             _fold_chunk(slice_, stop_limit).join(state.select(*r, "last_rank"), r, "inner")
         )
@@ -134,12 +135,19 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
             )
         )
         end = F.col("s0") + F.lit(chunk - 1)
-        state = folded.where((F.col("f.stops") < stop_limit) & (end < F.col("last_rank"))).select(
+        carried = folded.where((F.col("f.stops") < stop_limit) & (end < F.col("last_rank"))).select(
             *r, "last_rank", end.cast("int").alias("pos"), F.col("f.load").alias("load"),
             F.col("f.stops").alias("stops"),
         )
-        if state.isEmpty():
+        if carried.isEmpty():
             break
+        start = (
+            cand.join(carried, r, "inner")
+            .where((F.col("order_rank") > F.col("pos")) & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load")))
+            .groupBy(*r)
+            .agg(F.min("order_rank").alias("s0"))
+        )
+        state = cut_lineage(carried.join(start, r, "inner").select(*r, "last_rank", "s0", "load", "stops"))
     out = accepted_parts[0]
     for p in accepted_parts[1:]:
         out = out.unionByName(p)
