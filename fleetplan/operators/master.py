@@ -41,20 +41,44 @@ def line_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("line_kg", F.col("quantity").cast("double") * factor)
 
 
-def rollup_orders(weighted_lines: DataFrame) -> DataFrame:
-    """Per order: total weight (0 when no term is known), shortest shelf life, longest production.
+def line_partials(weighted_lines: DataFrame) -> DataFrame:
+    """Per order: exact (decimal) sum of known line weights, shortest shelf life, longest production.
 
-    Line weights are summed as decimals, so an order's weight does not depend
-    on the order in which its lines are added (partitioning, arrival order).
+    These are mergeable: partials of the same order computed over different
+    sets of lines combine with ``merge_partials`` to the result over all lines.
     """
-    exact = F.sum(F.col("line_kg").cast(WEIGHT_SUM_TYPE)).cast("double")
     return weighted_lines.groupBy("order_id").agg(
-        F.coalesce(exact, F.lit(0.0)).alias("weight_kg"),
+        F.sum(F.col("line_kg").cast(WEIGHT_SUM_TYPE)).alias("kg"),
         F.min("shelf_life_days").alias("shelf_life_days"),
         F.max("production_days").alias("production_days"),
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine line partials of each order (sum, min and max are associative)."""
+    return partials.groupBy("order_id").agg(
+        F.sum("kg").alias("kg"), F.min("shelf_life_days").alias("shelf_life_days"),
+        F.max("production_days").alias("production_days"),
+    )
+
+
+def finish_partials(partials: DataFrame) -> DataFrame:
+    """``weight_kg`` as a double, 0 when no line weight was known."""
+    return partials.select(
+        "order_id", F.coalesce(F.col("kg").cast("double"), F.lit(0.0)).alias("weight_kg"),
+        "shelf_life_days", "production_days",
+    )
+
+
+def rollup_orders(weighted_lines: DataFrame) -> DataFrame:
+    """Per order: total weight (0 when no term is known), shortest shelf life, longest production.
+
+    Line weights are summed as decimals, so an order's weight does not depend
+    on the order in which its lines are added (partitioning, arrival order).
+    """
+    return finish_partials(line_partials(weighted_lines))
+
+
 def with_deadline(orders: DataFrame) -> DataFrame:
     """``deadline = order_date + production + 1 + shelf life`` days (null days count 0 and 1)."""
     days = F.coalesce(F.col("production_days"), F.lit(0)) + 1 + F.coalesce(F.col("shelf_life_days"), F.lit(1))
@@ -86,18 +110,24 @@ def build_master(book: OrderBook) -> DataFrame:
     """
     book.require("delivery_orders", "order_lines", "products")
     rolled = rollup_orders(line_weights(book.order_lines, book.products))
-    orders = book.delivery_orders.select("plan_id", "order_id", "order_date", "destination_id")
+    return enrich_orders(book.delivery_orders, rolled, book.destinations, book.province_geo)
+
+
+def enrich_orders(delivery_orders: DataFrame, rolled: DataFrame, destinations: DataFrame | None,
+                  province_geo: DataFrame | None) -> DataFrame:
+    """Orders joined to their rolled-up lines, with deadline, destination and coordinates."""
+    orders = delivery_orders.select("plan_id", "order_id", "order_date", "destination_id")
     per_order = orders.join(rolled, "order_id", "inner")
     per_order = with_deadline(per_order)
-    if book.destinations is not None:
-        dest = book.destinations.select("destination_id", "destination_name", "listed_km", "gps_text", "province_id")
+    if destinations is not None:
+        dest = destinations.select("destination_id", "destination_name", "listed_km", "gps_text", "province_id")
         per_order = per_order.join(small(dest), "destination_id", "left")
     else:
         for name in ("destination_name", "gps_text", "province_id"):
             per_order = per_order.withColumn(name, F.lit(None).cast("string"))
         per_order = per_order.withColumn("listed_km", F.lit(None).cast("double"))
     per_order = per_order.withColumn("province_key", normalize_province_key("province_id"))
-    per_order = join_coordinates(per_order, book.province_geo)
+    per_order = join_coordinates(per_order, province_geo)
     return per_order.select(*MASTER_COLUMNS)
 
 

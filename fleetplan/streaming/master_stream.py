@@ -3,10 +3,11 @@
 Orders and lines are read as two file streams and unioned into one stream of
 arrivals. Each micro-batch
 
-1. saves its raw rows under its batch id (a replayed batch replaces its own
-   rows, so nothing counts twice);
-2. rebuilds the master rows of every order it touched from all rows seen so
-   far, so lines that arrived before their order are picked up when the
+1. saves its order rows, and its lines as mergeable per-order partials,
+   under its batch id (a replayed batch replaces its own rows, so nothing
+   counts twice);
+2. rebuilds the master rows of every order it touched from everything seen
+   so far, so lines that arrived before their order are picked up when the
    order comes, however late;
 3. merges those rows into the saved master table by ``order_id`` (rows of
    untouched orders are kept, touched ones replaced whole) and saves the
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetplan.operators import master as master_ops
 from fleetplan.operators.zoning import sector_zones
@@ -64,25 +66,36 @@ def _latest_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("kg", T.DecimalType(38, 12)),
+    T.StructField("shelf_life_days", T.IntegerType()), T.StructField("production_days", T.IntegerType()),
+])
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: OrderBook, work: str) -> DataFrame:
-    """Apply one micro-batch of arrivals; return the master rows it rebuilt."""
+    """Apply one micro-batch of arrivals; return the master rows it rebuilt.
+
+    Lines are kept only as mergeable per-order partials (weight sum, shelf
+    life, production time), so rebuilding a touched order reads one small
+    row per batch that touched it rather than its raw lines.
+    """
     batch = batch.persist()
     store.save_batch(batch.where(F.col("kind") == "order").select("o.*"), f"{work}/seen_orders", batch_id)
-    store.save_batch(batch.where(F.col("kind") == "line").select("l.*"), f"{work}/seen_lines", batch_id)
+    lines = batch.where(F.col("kind") == "line").select("l.*")
+    partials = master_ops.line_partials(master_ops.line_weights(lines, lookups.products))
+    store.save_batch(partials, f"{work}/line_partials", batch_id)
     changed = cut_lineage(
         batch.select(F.coalesce(F.col("o.order_id"), F.col("l.order_id")).alias("order_id")).distinct()
     )
     batch.unpersist()
     seen_orders = store.load_batches(spark, f"{work}/seen_orders", TABLE_SCHEMAS["delivery_orders"])
-    seen_lines = store.load_batches(spark, f"{work}/seen_lines", TABLE_SCHEMAS["order_lines"])
-    book = OrderBook(
-        delivery_orders=seen_orders.join(changed, "order_id", "left_semi"),
-        order_lines=seen_lines.join(changed, "order_id", "left_semi"),
-        products=lookups.products,
-        destinations=lookups.destinations,
-        province_geo=lookups.province_geo,
+    seen_partials = store.load_batches(spark, f"{work}/line_partials", PARTIAL_SCHEMA)
+    rolled = master_ops.finish_partials(master_ops.merge_partials(seen_partials.join(changed, "order_id", "left_semi")))
+    rebuilt = cut_lineage(
+        master_ops.enrich_orders(
+            seen_orders.join(changed, "order_id", "left_semi"), rolled, lookups.destinations, lookups.province_geo
+        )
     )
-    rebuilt = cut_lineage(master_ops.build_master(book))
     old = _latest_or_none(spark, f"{work}/master", MASTER_SCHEMA)
     store.save(merge_by_key(old, rebuilt, changed, "order_id"), f"{work}/master")
     return rebuilt
