@@ -144,7 +144,7 @@ def fleet_capacity(fleets: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Per plan: vehicles and total capacity of its known vehicle classes."""
     vt = vehicle_types.select("vehicle_type_id", "capacity_kg")
     return (
-        fleets.join(F.broadcast(vt), "vehicle_type_id", "inner")
+        fleets.join(small(vt), "vehicle_type_id", "inner")
         .groupBy("plan_id")
         .agg(
             F.sum("n_vehicles").cast("bigint").alias("fleet_vehicles"),
