@@ -71,10 +71,12 @@ def reload_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unlocated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Master orders without a latitude, with the province code that failed to match."""
     return master_ops.unlocated_orders(master_ops.build_master(book(spark, folder)))
 
 
 def unresolved_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    """Province names of unlocated orders with their order counts, the geocoding list."""
     b = book(spark, folder)
     return master_ops.unresolved_provinces(master_ops.build_master(b), b.provinces)
 
@@ -83,49 +85,59 @@ def unresolved_provinces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hub_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle km from each order's plan hub to its delivery point."""
     b = book(spark, folder)
     return profiles.hub_distances(master_ops.build_master(b), b.plans)
 
 
 def minutes_to_deadline(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed minutes from 08:00 of the departure day to each order's deadline."""
     b = book(spark, folder)
     return profiles.minutes_to_deadline(master_ops.build_master(b), b.plans)
 
 
 def min_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle lower bound per plan from total weight and the stop limit."""
     b = book(spark, folder)
     return profiles.min_vehicles(master_ops.build_master(b), b.vehicle_types)
 
 
 def expired_at_departure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: orders already past their deadline when vehicles leave."""
     b = book(spark, folder)
     return profiles.expired_at_departure(master_ops.build_master(b), b.plans)
 
 
 def crowded_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery points holding more orders than one vehicle may stop for."""
     return profiles.crowded_points(master_ops.build_master(book(spark, folder)))
 
 
 def plan_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: distinct delivery points and the most orders at one point."""
     return profiles.plan_points(master_ops.build_master(book(spark, folder)))
 
 
 def plan_weight_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: order count, total, approximate median and largest order weight."""
     return profiles.plan_weight_profile(master_ops.build_master(book(spark, folder)))
 
 
 def deadline_slack_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of minutes to deadline per plan."""
     b = book(spark, folder)
     return profiles.deadline_slack_quantiles(profiles.minutes_to_deadline(master_ops.build_master(b), b.plans))
 
 
 def depot_dispatch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per depot and departure day: plans, orders, weight and vehicle bounds."""
     b = book(spark, folder)
     bounds = profiles.min_vehicles(master_ops.build_master(b), b.vehicle_types)
     return profiles.depot_dispatch_summary(bounds, b.plans)
 
 
 def fleet_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Plans whose given fleet is below the vehicle bound or the total weight."""
     b = book(spark, folder)
     bounds = profiles.min_vehicles(master_ops.build_master(b), b.vehicle_types)
     return profiles.fleet_shortfall(bounds, b.fleets, b.vehicle_types)
@@ -135,10 +147,12 @@ def fleet_shortfall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_book_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each kind of order-book defect."""
     return quality.order_book_quality(book(spark, folder))
 
 
 def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with exact repeated rows collapsed."""
     return quality.dedupe_order_lines(book(spark, folder).order_lines)
 
 
@@ -151,11 +165,13 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_geo_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinate rows whose normalised key matches no province."""
     b = book(spark, folder)
     return quality.unmatched_geo_keys(b.province_geo, b.provinces)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: orders and lines that arrived after departure."""
     return quality.late_arrivals(book(spark, folder))
 
 
@@ -176,44 +192,53 @@ def _sector_costs(b: OrderBook):
 
 
 def zone_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan and sector zone: weight, stops and plain centre."""
     return _sector(book(spark, folder))[2]
 
 
 def fit_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest vehicle class carrying each sector zone's weight."""
     b = book(spark, folder)
     return costing.fit_vehicle(_sector(b)[2], b.vehicle_types)
 
 
 def trip_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated trip km and cost of each sector zone with its fitted class."""
     return _sector_costs(book(spark, folder))[4]
 
 
 def score_zoning(spark: SparkSession, folder: str) -> DataFrame:
+    """Feasibility and total estimated cost of each plan's sector zoning."""
     _, _, prof, fitted, costs = _sector_costs(book(spark, folder))
     return costing.score_zoning(fitted, prof, costs)
 
 
 def fleet_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles of each class needed by the feasible sector zonings."""
     _, _, prof, fitted, costs = _sector_costs(book(spark, folder))
     return costing.fleet_mix(fitted, costing.score_zoning(fitted, prof, costs))
 
 
 def rank_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's fleet expanded into single vehicles, largest first."""
     b = book(spark, folder)
     return loading.rank_vehicles(b.fleets, b.vehicle_types)
 
 
 def rank_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's sector zones ranked by weight, heaviest first."""
     return loading.rank_zones(_sector(book(spark, folder))[2])
 
 
 def match_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The i-th heaviest zone matched with the i-th largest vehicle."""
     b = book(spark, folder)
     ranked = loading.rank_zones(_sector(b)[2])
     return loading.match_vehicles(ranked, loading.rank_vehicles(b.fleets, b.vehicle_types))
 
 
 def rank_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of each zone ranked by distance in degrees to its centre."""
     _, z, prof = _sector(book(spark, folder))
     return loading.rank_orders(z, prof)
 
@@ -225,52 +250,64 @@ def sector_dispatch(spark: SparkSession, folder: str) -> tuple[OrderBook, Dispat
 
 
 def admit_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission outcome of every order of a matched sector zone."""
     return sector_dispatch(spark, folder)[1].admissions
 
 
 def route_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: vehicle, load, stops, occupancy and estimated cost."""
     return sector_dispatch(spark, folder)[1].loads
 
 
 def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly one outcome per master order under sector zoning."""
     return sector_dispatch(spark, folder)[1].outcomes
 
 
 def plan_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: whether it could be planned and its orders per outcome."""
     b, r = sector_dispatch(spark, folder)
     return r.status(b)
 
 
 def sequence_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sector route's stops in visiting order under deadlines and rests."""
     return sector_dispatch(spark, folder)[1].sequence
 
 
 def stop_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Driving, service and rest times along each route's admitted stops."""
     return routing.stop_timeline(sector_dispatch(spark, folder)[1].stops)
 
 
 def leg_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle km and driving minutes for every ordered pair of a route's stops."""
     return routing.leg_matrix(sector_dispatch(spark, folder)[1].stops)
 
 
 def route_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sequenced stop with order details and vehicle class."""
     b, r = sector_dispatch(spark, folder)
     return routing.route_manifest(r.sequence, r.master, r.matches, b.vehicle_types)
 
 
 def time_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted orders their route never reaches in time."""
     return sector_dispatch(spark, folder)[1].backlog
 
 
 def service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: delivered share and backlog by cause."""
     return sector_dispatch(spark, folder)[1].service_level()
 
 
 def plan_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plan: total trip cost, accepted orders, routes and efficiency label."""
     return sector_dispatch(spark, folder)[1].kpis()
 
 
 def compare_fleets(spark: SparkSession, folder: str) -> DataFrame:
+    """Given fleet's cost against the sector zoning's estimate, with a verdict."""
     b, r = sector_dispatch(spark, folder)
     fitted = costing.fit_vehicle(r.profile, b.vehicle_types)
     costs = costing.trip_cost(r.zoned, r.profile, fitted, b.plans, b.vehicle_types)
@@ -279,25 +316,30 @@ def compare_fleets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Visited stops of each route after every step."""
     return reports.route_progress(sector_dispatch(spark, folder)[1].sequence)
 
 
 def align_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """All routes of a plan on one step axis, finished routes holding still."""
     r = sector_dispatch(spark, folder)[1]
     return reports.align_progress(reports.route_progress(r.sequence), r.master, r.classes)
 
 
 def zone_points(spark: SparkSession, folder: str) -> DataFrame:
+    """One map point per route entry with a zone label."""
     r = sector_dispatch(spark, folder)[1]
     return reports.zone_points(r.sequence, r.master, r.classes)
 
 
 def route_waypoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route as a hub-to-hub path and as coordinate text."""
     b, r = sector_dispatch(spark, folder)
     return reports.route_waypoints(r.sequence, r.master, b.plans)
 
 
 def depot_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per depot and departure day: routes, orders, load and trip cost."""
     b, r = sector_dispatch(spark, folder)
     return reports.depot_cost_summary(r.loads, b.plans)
 
@@ -329,6 +371,7 @@ def kmeans_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sweep_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means zonings of each plan for fifteen zone counts from its bound."""
     from fleetplan.plans import sizing
 
     b = book(spark, folder)
@@ -355,6 +398,7 @@ def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ideal_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommended vehicles per class and estimated cost of each plan."""
     from fleetplan.plans import sizing
 
     b, m, s = _sizing(spark, folder)
