@@ -48,8 +48,10 @@ N_SECTORS = 8
 # Country whose gazetteer entries may fill missing province coordinates.
 GAZETTEER_COUNTRY = "ESP"
 
-# Largest catalogue table broadcast to every task without a size check
-# failing; bigger tables go through a shuffle join.
+# Largest side broadcast to every task: by Spark's size estimate of its plan,
+# or, when the estimate is unknown or larger, by its row count. Bigger tables
+# go through a shuffle join.
+BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 BROADCAST_MAX_ROWS = 200_000
 
 

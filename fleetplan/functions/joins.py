@@ -1,10 +1,11 @@
 """Size-checked broadcast joins.
 
-A side is broadcast only when its row count, measured at plan-building
-time, is within a bound; otherwise the join is left to Catalyst and AQE,
-which shuffle both sides (and split skewed partitions). The measurement is
-remembered per logical plan, so a catalogue table used by many joins is
-counted once per session.
+A side is broadcast only when it is known to be small: first by Spark's own
+size estimate of its plan (file sizes for scans, an upper bound that costs
+no job), else by counting its rows against a bound. Anything larger is left
+to Catalyst and AQE, which shuffle both sides (and split skewed
+partitions). Counts are remembered per logical plan, so a table used by
+many joins is counted once per session.
 """
 
 from __future__ import annotations
@@ -12,13 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplan.config import BROADCAST_MAX_ROWS
+from fleetplan.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` as is."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df``'s optimised plan, in bytes."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its estimate or its row count is within bounds, else ``df`` as is."""
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     key = (df.semanticHash(), max_rows)
     fits = _checked.get(key)
     if fits is None:
