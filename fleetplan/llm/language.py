@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetplan.llm.tables import drawn
+
 TRAINING_TEXTS = 5_000
 MAX_ENTRIES = 100_000
 LONGEST = 4
@@ -62,20 +64,16 @@ def _log_share(counts: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
 
 
 def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, max_entries: int = MAX_ENTRIES) -> LanguageModel:
-    """Fit on ``(text, lang)`` rows, at most ``max_texts`` of them, drawn by the hash of the text.
+    """Fit on rows with ``doc_id``, ``text`` and ``lang``, about ``max_texts`` of them.
 
-    Rows with a null text or language teach nothing. Without any labelled
+    Rows with a null among the three teach nothing. Without any labelled
     row the model knows no language and every text is ``und``.
     """
-    sample = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = sample.orderBy(F.xxhash64("text"), "lang").limit(max_texts)
+    sample = drawn(labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang"), "doc_id", max_texts)
     used = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     marked = F.concat(F.lit("#"), "word", F.lit("#"))
-    grams = F.flatten(F.array(*(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))), lambda i, n=n: F.substring(marked, i, F.lit(n)))
-        for n in range(1, LONGEST + 1)
-    )))
-    parts = used.select("lang", "n", F.explode(F.array_distinct(grams)).alias("word"))
+    grams = ", ".join(f"transform(sequence(1, greatest(length(marked) - {n - 1}, 1)), i -> substring(marked, i, {n}))" for n in range(1, LONGEST + 1))
+    parts = used.withColumn("marked", marked).select("lang", "n", F.expr(f"explode(array_distinct(concat({grams})))").alias("word"))
 
     def commonest(counts: DataFrame) -> DataFrame:
         by_lang = counts.groupBy(F.col("word").alias("entry"), "lang").agg(F.sum("n").alias("n"))

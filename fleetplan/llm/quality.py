@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fleetplan.llm.tables import drawn
 from fleetplan.llm.words import WHITE
 
 TRAINING_TEXTS = 20_000
@@ -143,9 +144,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_texts: int = TRAINING
     At most ``max_texts`` labelled rows are used, drawn by the hash of their
     id. Without labels the list is empty.
     """
-    drawn = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "quality", text_counts("text").alias("c"))
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn(known, "doc_id", max_texts)), "doc_id").select("doc_id", "quality", text_counts("text").alias("c"))
     rows = rows.select("doc_id", "quality", "c.*").select("doc_id", "quality", *(F.expr(e).cast("double").alias(k) for k, e in STATISTICS.items()))
     found = rows.toPandas().sort_values("doc_id", kind="stable")  # at most max_texts rows of numbers
     return learn_rules({k: found[k].to_numpy() for k in STATISTICS}, found["quality"].to_numpy() == 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetplan.session import ensure_checkpoint_dir
 
@@ -20,3 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drawn(df: DataFrame, key: str, most: int) -> DataFrame:
+    """The rows of about ``most`` keys, drawn by hash: the same ones on each run, and all if there are fewer.
+
+    Rows with a null key are left out.
+    """
+    place = F.xxhash64(key)
+    last = df.where(F.col(key).isNotNull()).select(place.alias("h")).orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    return df.where(F.col(key).isNotNull() & (place <= F.lit(last)))
