@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.session import ensure_checkpoint_dir
@@ -17,10 +17,9 @@ def saved(df: DataFrame) -> DataFrame:
     columnar and tells Spark its true size, which a plan that grows over many
     rounds needs. Like checkpoints, the files stay until the folder is cleared.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "tables")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def drawn(df: DataFrame, key: str, most: int) -> DataFrame:
@@ -31,3 +30,8 @@ def drawn(df: DataFrame, key: str, most: int) -> DataFrame:
     place = F.xxhash64(key)
     last = df.where(F.col(key).isNotNull()).select(place.alias("h")).orderBy("h").limit(most).agg(F.max("h")).first()[0]
     return df.where(F.col(key).isNotNull() & (place <= F.lit(last)))
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the session's checkpoint folder that nothing uses yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
