@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE)] = True
+# Bytes that no word has once punctuation is left out: ASCII without letters and digits.
+_IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -62,9 +64,12 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word in page order, and the offsets of each text's words."""
-    solid = ~_IS_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word in the order of the texts, and the offsets of each text's words.
+
+    A-Z count as a-z. Without ``marks``, ASCII punctuation parts words as white space does.
+    """
+    solid = ~(_IS_SPACE if marks else _IS_MARK)[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = ~solid[:-1]
     edge[offsets] = True
@@ -72,7 +77,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     texts = np.searchsorted(starts, offsets)
-    letters = (_LOWER[data] if lower else data)[solid]
+    letters = _LOWER[data[solid]]
     first = np.cumsum(solid)[starts] - 1
     length = np.diff(first, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(first, length)
