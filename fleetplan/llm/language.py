@@ -150,7 +150,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", F.col("j.lang").alias("lang_pred"), F.col("j.score").alias("score"))
 
 
-def in_known_language(documents: DataFrame, model: LanguageModel, languages: list[str] | None = None, least: float = 0.5) -> DataFrame:
+def in_known_language(documents: DataFrame, model: LanguageModel, languages: list[str] | None = None, least: float = 0.3) -> DataFrame:
     """``documents`` in one of ``languages`` (all that the model knows, if null) with a score of ``least`` or more."""
     judged = documents.withColumn("_judged", language_of(documents.sparkSession, model)("text"))
     wanted = F.col("_judged.lang").isin(languages if languages is not None else model.languages)
