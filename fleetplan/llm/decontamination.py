@@ -18,6 +18,8 @@ are fewer than the segments), and only windows around such a segment count.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -139,9 +141,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, items_per_pas
     go to all tasks ``items_per_pass`` at a time, with one pass over the
     documents for each such block.
     """
-    spark, found, block = documents.sparkSession, None, []
+    spark = documents.sparkSession
 
-    def search(items: list) -> DataFrame:
+    def search(items: tuple) -> DataFrame:
         index = spark.sparkContext.broadcast(Passages([r["item_id"] for r in items], [r["text"] for r in items]))
 
         @F.arrow_udf("array<struct<item: int, edits: int, end_word: int>>")
@@ -153,16 +155,14 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, items_per_pas
                 out += [[{"item": a, "edits": b, "end_word": c} for a, b, c in index.value.find(words[at[k] : at[k + 1]])] for k in range(j - i)]
             return pa.array(out, pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("end_word", pa.int32())])))
 
-        ids = benchmark.select("item_id").schema.add("item", "int").add("item_words", "int")
+        ids = benchmark.select("item_id").schema.add("item", "integer").add("item_words", "integer")
         names = spark.createDataFrame([(r["item_id"], i, len(w)) for i, (r, w) in enumerate(zip(items, index.value.items, strict=True))], ids)
         rows = documents.select("doc_id", F.explode(hold("text")).alias("hit")).select("doc_id", "hit.*")
         return rows.join(F.broadcast(names), "item").select("doc_id", "item_id", "item_words", "edits", "end_word")
 
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        block.append(row)
-        if len(block) == items_per_pass:
-            found, block = search(block) if found is None else found.unionByName(search(block)), []
-    return found if found is not None and not block else search(block) if found is None else found.unionByName(search(block))
+    rows = benchmark.where("text is not null").select("item_id", "text").toLocalIterator()
+    passes = [search(items) for items in batched(rows, items_per_pass)]
+    return reduce(DataFrame.unionByName, passes or [search(())])
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
