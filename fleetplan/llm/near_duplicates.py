@@ -9,9 +9,8 @@ chance; pairs far below the threshold end there, and the rest are confirmed
 on their full shingle sets.
 
 Groups of any size stay spread out. Texts with equal sets are one node from
-the start. Then links are sought in rounds: each node with the first node of
-its bands, next each node outside the largest component of a band with its
-likeliest partners there, and last every pair of a band that is still in two
+the start. Then each node is compared with the likeliest of its bands' most
+central nodes, and after that every pair of a band that is still in two
 components. Links inside a component cannot change the result, so a family
 of near copies costs links in proportion to its size, and no link that joins
 two components is lost.
@@ -21,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.functions.joins import small
@@ -147,56 +146,67 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, n: int = 5)
 def _links(documents: DataFrame, nodes: DataFrame, similarity: float, n: int) -> DataFrame:
     """``(node, component)`` of every node that is linked with another."""
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    shared = spread.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1")
     members = saved(spread.join(shared, "band"))
+    # The text from which others were copied shares more bands than any copy.
+    central = members.groupBy("node").agg(F.sum("rows").alias("weight"))
+    hubs = members.join(central, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("top")).select("band", F.col("top.node").alias("hub"))
     bits = nodes.select("node", "bits")
-    likely = estimated_similarity("x", "y") >= similarity - MARGIN
+    score = estimated_similarity("x", "y")
 
-    pairs = members.where("node != hub").select("node", "hub").distinct()
+    pairs = members.join(hubs, "band").where("node != hub").select("node", "hub").distinct()
     pairs = pairs.join(bits.select("node", F.col("bits").alias("x")), "node").join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("y")), "hub")
-    pairs = pairs.where(likely).groupBy("node").agg(F.min("hub").alias("other"))
-    links = _confirmed(documents, nodes, pairs, similarity, n)
+    pairs = pairs.withColumn("score", score).where(F.col("score") >= similarity - MARGIN)
+    pairs = saved(pairs.groupBy("node").agg(F.max(F.struct("score", "hub")).alias("top")).select("node", F.col("top.hub").alias("other")))
+    ends = pairs.select("node").union(pairs.select("other"))
+    links = _confirmed(pairs, _sets_of(documents, nodes, ends, n), similarity)
     labels = components(links, "node", "other")
-    for partners in (1, 16, None):
-        pairs = saved(_apart(members, bits, labels, likely, partners))
-        if pairs.isEmpty():
-            break
-        more = _confirmed(documents, nodes, pairs, similarity, n)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = components(links, "node", "other")
-    return labels
-
-
-def _apart(members: DataFrame, bits: DataFrame, labels: DataFrame, likely: Column, partners: int | None) -> DataFrame:
-    """Likely pairs that share a band but no component: all, or the best ``partners`` of each node.
-
-    One side of every such pair is outside the band's largest component, so
-    only those nodes are compared with the rest of the band.
+    more = _links_between(documents, nodes, members, labels, similarity, n)
+    return labels if more.isEmpty() else components(links.unionByName(more), "node", "other")
+
+
+def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, labels: DataFrame, similarity: float, n: int) -> DataFrame:
+    """All links between nodes that share a band and are in different components.
+
+    One end of each is outside the band's largest component, so only those
+    nodes are compared with the rest of the band. A family of copies with many
+    edits each has very many likely pairs and hardly a link, so a pair must
+    also pass a bound: shingles that no other node has are not in common.
     """
     placed = members.select("band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("rows"))
     split = sizes.groupBy("band").agg(F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    rows = placed.join(split.select("band", F.col("top.component").alias("top")), "band").join(bits, "node")
-    a = rows.where("component != top").select("band", "node", F.col("component").alias("c"), F.col("bits").alias("x"))
-    b = rows.select("band", F.col("node").alias("other"), F.col("component").alias("d"), F.col("bits").alias("y"))
-    pairs = a.join(b, "band").where((F.col("c") != F.col("d")) & likely)
-    pairs = pairs.select("node", "other", estimated_similarity("x", "y").alias("score")).distinct()
-    if partners is None:
-        return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= partners).select("node", "other")
-
-
-def _confirmed(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, similarity: float, n: int) -> DataFrame:
-    """The pairs whose full shingle sets reach ``similarity``."""
-    pairs = saved(pairs)
-    needed = pairs.select("node").union(pairs.select("other")).distinct()
-    needed = needed.join(nodes.select("node", "first_id", "set_key"), "node")
+    rows = placed.join(split.select("band", F.col("top.component").alias("top")), "band")
+    rows = saved(rows.join(nodes.select("node", "bits"), "node"))
+
+    def sides(rows: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+        a = rows.where("component != top").select("band", "node", F.col("component").alias("c"), F.col("bits").alias("x"), *(F.col(m).alias(f"{m}_x") for m in more))
+        return a, rows.select("band", F.col("node").alias("other"), F.col("component").alias("d"), F.col("bits").alias("y"), *(F.col(m).alias(f"{m}_y") for m in more))
+
+    a, b = sides(rows)
+    likely = (F.col("c") != F.col("d")) & (estimated_similarity("x", "y") >= similarity - MARGIN)
+    tried = [one.join(two.withColumnRenamed("band", "_band"), (F.col("band") == F.col("_band")) & likely, "left_semi") for one, two in ((a, b), (b, a))]
+    open_nodes = saved(tried[0].select("node").union(tried[1].select("other")).distinct())
+    sets = _sets_of(documents, nodes, open_nodes, n)
+    alone = sets.select("node", F.explode("members").alias("member")).groupBy("member").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    shared = sets.select("node", F.size("members").alias("size")).join(alone.groupBy("node").agg(F.count("*").alias("alone")), "node", "left")
+    shared = shared.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")).where(F.col("common") >= similarity * F.col("size"))
+    a, b = sides(rows.join(saved(shared), "node"), "size", "common")
+    most = F.least("common_x", "common_y")
+    pairs = a.join(b, "band").where(likely & (most >= similarity * (F.col("size_x") + F.col("size_y") - most)))
+    return _confirmed(saved(pairs.select("node", "other").distinct()), sets, similarity)
+
+
+def _sets_of(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """``(node, members)``: the full shingle sets of some nodes."""
+    needed = saved(nodes.select("node", "first_id", "set_key").join(wanted.distinct(), "node"))
     texts = documents.select("doc_id", "text").join(small(needed.select("first_id").distinct()), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = texts.select(_full_sets(n)("text").alias("s")).select("s.*")
-    sets = sets.join(needed.select("node", "set_key"), "set_key").dropDuplicates(["node"]).select("node", "members")
-    sets = saved(sets)
+    return saved(sets.join(needed.select("node", "set_key"), "set_key").dropDuplicates(["node"]).select("node", "members"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets reach ``similarity``."""
     both = pairs.join(sets.withColumnRenamed("members", "a"), "node")
     both = both.join(sets.select(F.col("node").alias("other"), F.col("members").alias("b")), "other")
     common = F.size(F.array_intersect("a", "b"))
