@@ -459,7 +459,7 @@ def plan_auto(spark: SparkSession, folder: str) -> DataFrame:
     from fleetplan.sources.plan_outputs import write_plan
 
     b = book(spark, folder)
-    saved = store.save(master_ops.build_master(b), output_dir(spark, folder, "master"))
+    saved = store.save(master_ops.build_master(b), output_dir(spark, folder, "auto_master"))
     m = spark.read.schema(MASTER_SCHEMA).parquet(saved).persist(StorageLevel.MEMORY_AND_DISK)
     s = sizing.size_fleet(b, m)
     fleet = sizing.recommended_fleets(s)
@@ -471,17 +471,14 @@ def plan_auto(spark: SparkSession, folder: str) -> DataFrame:
     return r.final_outcomes()
 
 
-def replan_saved_master(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-plan from the saved master table with the given fleets, skipping enrichment; replace outputs."""
+def replan_saved_master(spark: SparkSession, folder: str, fleets: DataFrame | None = None) -> DataFrame:
+    """Re-plan the master table that ``build_master`` saved with new ``fleets`` (the book's, if null); replace outputs.
+
+    Skips enrichment, so nothing saved is an error.
+    """
     from fleetplan.sources.plan_outputs import write_plan
 
-    b = book(spark, folder)
-    where = output_dir(spark, folder, "master")
-    try:
-        store.latest(spark, where)
-    except store.NothingSavedError:
-        store.save(master_ops.build_master(b), where)
-    m = store.load(spark, where, MASTER_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    _, r = fleet_dispatch(spark, folder, master=m)
+    m = store.load(spark, output_dir(spark, folder, "master"), MASTER_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    _, r = fleet_dispatch(spark, folder, fleets, m)
     write_plan(r, output_dir(spark, folder, "replan"))
     return r.final_outcomes()

@@ -37,7 +37,7 @@ def spread_km(zoned: DataFrame, centres: DataFrame, keys: Sequence[str] = PLAN,
     k = [*keys, "zone_id"]
     return (
         zoned.select(*k, "lat", "lon")
-        .join(centres.select(*k, lat, lon), k, "inner")
+        .join(small(centres.select(*k, lat, lon)), k, "inner")
         .groupBy(*k)
         .agg(F.sum(haversine_km("lat", "lon", lat, lon, radius)).alias("spread_km"))
     )

@@ -124,7 +124,7 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
         slice_ = cand.join(state, r, "inner").where(
             (F.col("order_rank") >= F.col("s0"))
             & (F.col("order_rank") < F.col("s0") + F.lit(chunk))
-            & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load"))
+            & (F.col("load") + F.col("weight_kg") <= F.col("capacity_kg"))
         )
         folded = cut_lineage(
             _fold_chunk(slice_, stop_limit).join(state.select(*r, "last_rank"), r, "inner")
@@ -143,7 +143,7 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
             break
         start = (
             cand.join(carried, r, "inner")
-            .where((F.col("order_rank") > F.col("pos")) & (F.col("weight_kg") <= F.col("capacity_kg") - F.col("load")))
+            .where((F.col("order_rank") > F.col("pos")) & (F.col("load") + F.col("weight_kg") <= F.col("capacity_kg")))
             .groupBy(*r)
             .agg(F.min("order_rank").alias("s0"))
         )

@@ -9,7 +9,7 @@ small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.config import GAZETTEER_COUNTRY
@@ -24,6 +24,11 @@ from fleetplan.sources.book import OrderBook
 WEIGHT_SUM_TYPE = "decimal(38,12)"
 
 
+def exact_sum(weight: str) -> Column:
+    """Sum of a weight column that does not depend on how the rows are partitioned."""
+    return F.sum(F.col(weight).cast(WEIGHT_SUM_TYPE)).cast("double")
+
+
 def line_weights(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with ``line_kg = quantity × unit_weight_kg`` and its product's days.
 
@@ -145,8 +150,8 @@ def fill_coordinates(
 
     Only rows whose latitude is null change: when their province name equals
     a gazetteer place of ``country`` exactly, both coordinates take that
-    place's values. Each distinct missing name is looked up once, through a
-    broadcast join of the small gazetteer.
+    place's values. Each distinct missing name is looked up once; the master
+    then meets only the names that were found.
     """
     if provinces is None:
         out = master.withColumn("province_name", F.lit(None).cast("string"))
@@ -159,7 +164,8 @@ def fill_coordinates(
             .agg(F.min_by(F.struct("lat", "lon"), F.struct("lat", "lon")).alias("g"))
             .select(F.col("place_name").alias("province_name"), F.col("g.lat").alias("g_lat"), F.col("g.lon").alias("g_lon"))
         )
-        out = out.join(small(places), "province_name", "left")
+        missing = out.where(F.col("lat").isNull()).select("province_name").distinct()
+        out = out.join(small(missing.join(small(places), "province_name")), "province_name", "left")
         fill = F.col("lat").isNull() & F.col("g_lat").isNotNull()
         out = out.select(
             *[c for c in out.columns if c not in ("lat", "lon", "g_lat", "g_lon")],

@@ -16,6 +16,7 @@ from fleetplan.functions.catalogue import largest_capacity, vehicle_classes
 from fleetplan.functions.clock import departure_start, minutes_between
 from fleetplan.functions.geo import haversine_km
 from fleetplan.functions.joins import small
+from fleetplan.operators.master import exact_sum
 
 # Relative rank error 1/accuracy of the approximate quantiles.
 QUANTILE_ACCURACY = 10_000
@@ -50,7 +51,7 @@ def minutes_to_deadline(master: DataFrame, plans: DataFrame) -> DataFrame:
 def min_vehicles(master: DataFrame, vehicle_types: DataFrame, stop_limit: int = STOP_LIMIT) -> DataFrame:
     """Vehicle lower bound per plan: ``max(⌈kg / largest capacity⌉, ⌈orders / stop limit⌉, 1)``."""
     per_plan = master.groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("weight_kg").alias("total_kg")
+        F.count(F.lit(1)).alias("orders"), exact_sum("weight_kg").alias("total_kg")
     )
     cap = largest_capacity(vehicle_classes(vehicle_types))
     by_weight = F.ceil(F.col("total_kg") / F.lit(float(cap))) if cap else F.lit(None)

@@ -14,7 +14,6 @@ from fleetplan.config import (
 )
 from fleetplan.functions.geo import haversine_km
 from fleetplan.functions.joins import small
-from fleetplan.functions.text import fixed_decimals
 
 OUTCOMES = ("accepted", "rejected_stops", "rejected_weight", "no_vehicle", "unlocated")
 CAPACITY_OUTCOMES = ("rejected_stops", "rejected_weight", "no_vehicle")
@@ -212,9 +211,9 @@ def route_waypoints(sequence: DataFrame, master: DataFrame, plans: DataFrame) ->
     r = ["plan_id", "route_id"]
     pts = sequence.select(*r, "stop_seq", "order_id").join(master.select("order_id", "lat", "lon"), "order_id", "left")
     per_route = pts.groupBy(*r).agg(
-        F.array_sort(F.collect_list(F.struct("stop_seq", F.concat(fixed_decimals("lon"), F.lit(","), fixed_decimals("lat")).alias("t")))).alias("p")
+        F.array_sort(F.collect_list(F.struct("stop_seq", F.concat(F.expr("format_number(lon, '0.000000')"), F.lit(","), F.expr("format_number(lat, '0.000000')")).alias("t")))).alias("p")
     )
-    hubs = small(plans.select("plan_id", F.concat(fixed_decimals("hub_lon"), F.lit(","), fixed_decimals("hub_lat")).alias("hub")))
+    hubs = small(plans.select("plan_id", F.concat(F.expr("format_number(hub_lon, '0.000000')"), F.lit(","), F.expr("format_number(hub_lat, '0.000000')")).alias("hub")))
     j = per_route.join(hubs, "plan_id", "left")
     path = F.concat(F.array(F.col("hub")), F.transform("p", lambda e: e["t"]), F.array(F.col("hub")))
     return j.select(*r, F.size(path).cast("int").alias("points"), F.array_join(path, ";").alias("path_text"))

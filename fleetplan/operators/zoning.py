@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetplan.config import N_SECTORS
 from fleetplan.functions.joins import small
+from fleetplan.operators.master import exact_sum
 
 
 def sector_zones(master: DataFrame, plans: DataFrame, n_sectors: int = N_SECTORS) -> DataFrame:
@@ -39,7 +40,7 @@ def sector_zones(master: DataFrame, plans: DataFrame, n_sectors: int = N_SECTORS
 def zone_profile(zoned: DataFrame) -> DataFrame:
     """Per plan and zone: total weight, stops and the plain (unweighted) centre."""
     return zoned.groupBy("plan_id", "zone_id").agg(
-        F.sum("weight_kg").alias("weight_kg"),
+        exact_sum("weight_kg").alias("weight_kg"),
         F.count(F.lit(1)).alias("stops"),
         F.avg("lat").alias("centre_lat"),
         F.avg("lon").alias("centre_lon"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetplan.config import SWEEP_WIDTH
 from fleetplan.functions.joins import small
 from fleetplan.operators import costing, kmeans, profiles
+from fleetplan.operators.master import exact_sum
 from fleetplan.sources.book import OrderBook
 
 KEYS = ("plan_id", "k")
@@ -37,7 +38,7 @@ class Sizing:
     fleet: DataFrame
 
 
-def sweep_zones(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_init: int = 1) -> DataFrame:
+def sweep_zones(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_init: int = kmeans.STARTS) -> DataFrame:
     """K-means zonings of each plan for its candidate zone counts."""
     bounds = profiles.min_vehicles(master, book.vehicle_types)
     points = kmeans.distinct_points(master)
@@ -45,7 +46,7 @@ def sweep_zones(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_
     return kmeans.kmeans_candidates(master, cands, n_init=n_init)
 
 
-def kmeans_zones(book: OrderBook, master: DataFrame, n_init: int = 1) -> DataFrame:
+def kmeans_zones(book: OrderBook, master: DataFrame, n_init: int = kmeans.STARTS) -> DataFrame:
     """K-means zoning of each plan with ``k`` = its vehicle lower bound (capped at its points)."""
     bounds = profiles.min_vehicles(master, book.vehicle_types)
     cands = bounds.select("plan_id", F.col("min_vehicles").cast("int").alias("k"))
@@ -57,13 +58,13 @@ def zone_candidates(sweep: DataFrame, master: DataFrame) -> DataFrame:
     return sweep.join(master.select("order_id", "lat", "lon", "weight_kg"), "order_id", "inner")
 
 
-def size_fleet(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_init: int = 1) -> Sizing:
+def size_fleet(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_init: int = kmeans.STARTS) -> Sizing:
     """Sweep, cost and pick the recommended zoning and fleet of every plan."""
     book.require("plans", "vehicle_types")
     sweep = sweep_zones(book, master, width, n_init).persist(StorageLevel.MEMORY_AND_DISK)
     zoned = zone_candidates(sweep, master)
     profile = zoned.groupBy(*KEYS, "zone_id").agg(
-        F.sum("weight_kg").alias("weight_kg"), F.count(F.lit(1)).alias("stops"),
+        exact_sum("weight_kg").alias("weight_kg"), F.count(F.lit(1)).alias("stops"),
         F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = costing.fit_vehicle(profile, book.vehicle_types, KEYS)

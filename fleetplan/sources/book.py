@@ -100,7 +100,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
 
 
-def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str], null_value: str = "") -> OrderBook:
+def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str], null_value: str = "",
+                  multi_line: bool = False) -> OrderBook:
     """Read an order book from comma-separated files with one header row.
 
     ``paths`` is a folder holding ``<table>.csv`` (a file or a folder of part
@@ -109,7 +110,8 @@ def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str], null_valu
     ``09`` keep their zeros and no types are guessed. A missing required
     table fails the load; a missing optional table is skipped. A field equal
     to ``null_value`` reads as null; with a marker such as ``\\N`` a quoted
-    empty field stays an empty string.
+    empty field stays an empty string. ``multi_line`` allows line breaks
+    inside quoted fields, at the price of one task per file.
     """
     if isinstance(paths, str):
         base = paths.rstrip("/")
@@ -125,7 +127,7 @@ def read_csv_book(spark: SparkSession, paths: str | Mapping[str, str], null_valu
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .option("nullValue", null_value)
             .csv(path)

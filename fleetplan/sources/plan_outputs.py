@@ -1,7 +1,7 @@
 """Saving a plan: accepted orders, rejected orders and route loads.
 
 Accepted orders keep eight columns (order, route, vehicle class and name,
-point, weight, deadline); rejected orders keep every master column plus
+point, weight, deadline), in a folder for each plan; rejected orders keep every master column plus
 their zone, distance to the zone centre and outcome. Each table is saved as
 a new version of its folder (see :mod:`fleetplan.sources.store`); an empty
 result is saved as an empty dataset with its full schema.
@@ -25,7 +25,7 @@ def plan_tables(result) -> dict:
         .select("plan_id", "order_id", "route_id", "vehicle_type_id")
         .join(result.master.select("order_id", "lat", "lon", "weight_kg", "deadline"), "order_id", "inner")
         .join(result.classes.select("plan_id", "route_id", "type_name"), ["plan_id", "route_id"], "left")
-        .select(*ACCEPTED_COLUMNS)
+        .select("plan_id", *ACCEPTED_COLUMNS)
     )
     rejected = (
         o.where(F.col("outcome") != "accepted")
@@ -39,4 +39,7 @@ def plan_tables(result) -> dict:
 
 def write_plan(result, path: str, fmt: str = "parquet") -> dict[str, str]:
     """Save accepted orders, rejected orders and route loads below ``path``; return their folders."""
-    return {name: store.save(df, f"{path.rstrip('/')}/{name}", fmt) for name, df in plan_tables(result).items()}
+    tables = plan_tables(result)
+    # Route numbers start anew in each plan, so accepted orders lie in a folder for each.
+    tables["accepted"] = tables["accepted"].repartition("plan_id")
+    return {name: store.save(df, f"{path.rstrip('/')}/{name}", fmt, ("plan_id",) if name == "accepted" else ()) for name, df in tables.items()}

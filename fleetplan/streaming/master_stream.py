@@ -89,11 +89,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups:
     )
     batch.unpersist()
     seen_orders = store.load_batches(spark, f"{work}/seen_orders", TABLE_SCHEMAS["delivery_orders"])
+    newest = seen_orders.join(changed, "order_id", "left_semi").groupBy("order_id").agg(
+        F.max_by(F.struct(*seen_orders.columns), F.struct("ingested_at", "order_date", "plan_id", "destination_id")).alias("o")
+    ).select("o.*")
     seen_partials = store.load_batches(spark, f"{work}/line_partials", PARTIAL_SCHEMA)
     rolled = master_ops.finish_partials(master_ops.merge_partials(seen_partials.join(changed, "order_id", "left_semi")))
     rebuilt = cut_lineage(
         master_ops.enrich_orders(
-            seen_orders.join(changed, "order_id", "left_semi"), rolled, lookups.destinations, lookups.province_geo
+            newest, rolled, lookups.destinations, lookups.province_geo
         )
     )
     old = _latest_or_none(spark, f"{work}/master", MASTER_SCHEMA)
