@@ -58,7 +58,7 @@ def _log_share(counts: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
     """Languages, entries and ``log(share of the entry in the language)`` less its mean over languages."""
     rows = counts.collect()
     languages = sorted({k for r in rows for k in r["by_lang"]})
-    seen = np.array([[r["by_lang"].get(k, 0) for k in languages] for r in rows], np.float64).reshape(-1, len(languages))
+    seen = np.array([[r["by_lang"].get(k, 0) for k in languages] for r in rows], np.float64).reshape(len(rows), len(languages))
     share = np.log((seen + 0.5) / (seen.sum(0) + 0.5 * max(len(rows), 1)))
     return languages, [r["entry"] for r in rows], (share - share.mean(1, keepdims=True)).astype(np.float32)
 

@@ -47,9 +47,9 @@ class Block:
     linked: int = 0
 
     def signs(self) -> list[str]:
-        """What the block itself shows."""
+        """What the block itself shows; a div or section can be anything."""
         share = "" if not self.chars else "links" if 2 * self.linked > self.chars else "prose" if self.chars >= 80 else "short"
-        return [f"<{self.tag}>", *sorted(self.names), *([f"({share})"] if share else [])]
+        return [*([] if self.tag in ("div", "section") else [f"<{self.tag}>"]), *sorted(self.names), *([f"({share})"] if share else [])]
 
 
 @dataclass
