@@ -1,8 +1,7 @@
-"""The vehicle catalogue as driver-side constants.
+"""Lookups in the vehicle catalogue by weight.
 
-The catalogue holds a handful of classes. It is collected once, behind a
-size check, and compiled into ``CASE`` expressions, so fitting a class to a
-zone needs no join at all.
+The catalogue reaches the rows as one value, a scalar subquery, so fitting a
+class to a zone shuffles nothing, and nothing is collected to Spark's driver.
 """
 
 from __future__ import annotations
@@ -10,29 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A catalogue larger than this is not a catalogue; refuse to inline it.
-MAX_CLASSES = 1000
 
+def _known(vehicle_types: DataFrame) -> DataFrame:
+    return vehicle_types.where(F.col("vehicle_type_id").isNotNull() & F.col("capacity_kg").isNotNull())
 
-def vehicle_classes(vehicle_types: DataFrame) -> list[dict]:
-    """Classes sorted by capacity, then id, as plain dicts."""
-    rows = vehicle_types.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"vehicle catalogue exceeds {MAX_CLASSES} classes")
-    out = [r.asDict() for r in rows if r["vehicle_type_id"] is not None and r["capacity_kg"] is not None]
-    return sorted(out, key=lambda r: (r["capacity_kg"], r["vehicle_type_id"]))
 
+def largest_capacity(vehicle_types: DataFrame) -> Column:
+    """The highest capacity of any class; null without one."""
+    return _known(vehicle_types).agg(F.max("capacity_kg")).scalar()
 
-def largest_capacity(classes: list[dict]) -> float | None:
-    return max((c["capacity_kg"] for c in classes), default=None)
 
+def by_capacity(vehicle_types: DataFrame) -> Column:
+    """All classes by rising capacity, as an array; of those with equal capacity, the one with the smallest id."""
+    classes = _known(vehicle_types).groupBy("capacity_kg").agg(F.min("vehicle_type_id").alias("vehicle_type_id"))
+    return classes.agg(F.array_sort(F.collect_list(F.struct("capacity_kg", "vehicle_type_id")))).scalar()
 
-def smallest_fitting(weight: Column, classes: list[dict], field: str = "vehicle_type_id") -> Column:
-    """``field`` of the smallest class whose capacity is at least ``weight``; null if none fits."""
-    expr = None
-    for c in classes:
-        cond = weight <= F.lit(float(c["capacity_kg"]))
-        expr = F.when(cond, F.lit(c[field])) if expr is None else expr.when(cond, F.lit(c[field]))
-    if expr is None:
-        return F.lit(None)
-    return expr
+
+def smallest_fitting(weight: str, classes: str) -> Column:
+    """The first of ``classes``, a column made by ``by_capacity``, that carries ``weight``; null if none does."""
+    return F.get(F.filter(classes, lambda c: c["capacity_kg"] >= F.col(weight)), F.lit(0))

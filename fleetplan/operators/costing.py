@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.config import COST_RADIUS_KM, SPREAD_FACTOR, STOP_LIMIT
-from fleetplan.functions.catalogue import smallest_fitting, vehicle_classes
+from fleetplan.functions.catalogue import by_capacity, smallest_fitting
 from fleetplan.functions.geo import haversine_km
 from fleetplan.functions.joins import small
 
@@ -22,13 +22,9 @@ PLAN = ("plan_id",)
 
 def fit_vehicle(profile: DataFrame, vehicle_types: DataFrame, keys: Sequence[str] = PLAN) -> DataFrame:
     """Smallest class whose capacity carries the zone's whole weight (price plays no part)."""
-    classes = vehicle_classes(vehicle_types)
-    w = F.col("weight_kg")
-    return profile.select(
-        *keys, "zone_id", "weight_kg",
-        smallest_fitting(w, classes, "vehicle_type_id").cast("bigint").alias("vehicle_type_id"),
-        smallest_fitting(w, classes, "capacity_kg").cast("double").alias("capacity_kg"),
-    )
+    zones = profile.select(*keys, "zone_id", "weight_kg", by_capacity(vehicle_types).alias("classes"))
+    fitted = zones.withColumn("c", smallest_fitting("weight_kg", "classes"))
+    return fitted.select(*keys, "zone_id", "weight_kg", "c.vehicle_type_id", "c.capacity_kg")
 
 
 def spread_km(zoned: DataFrame, centres: DataFrame, keys: Sequence[str] = PLAN, radius: float = COST_RADIUS_KM,

@@ -148,6 +148,7 @@ def admitted(ranked: DataFrame, matches: DataFrame, stop_limit: int = STOP_LIMIT
             .agg(F.min("order_rank").alias("s0"))
         )
         state = cut_lineage(carried.join(start, r, "inner").select(*r, "last_rank", "s0", "load", "stops"))
+    cand.unpersist()
     out = accepted_parts[0]
     for p in accepted_parts[1:]:
         out = out.unionByName(p)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.config import LEG_RADIUS_KM, STOP_LIMIT
-from fleetplan.functions.catalogue import largest_capacity, vehicle_classes
+from fleetplan.functions.catalogue import largest_capacity
 from fleetplan.functions.clock import departure_start, minutes_between
 from fleetplan.functions.geo import haversine_km
 from fleetplan.functions.joins import small
@@ -53,12 +53,10 @@ def min_vehicles(master: DataFrame, vehicle_types: DataFrame, stop_limit: int =
     per_plan = master.groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("orders"), exact_sum("weight_kg").alias("total_kg")
     )
-    cap = largest_capacity(vehicle_classes(vehicle_types))
-    by_weight = F.ceil(F.col("total_kg") / F.lit(float(cap))) if cap else F.lit(None)
     return per_plan.select(
         "plan_id", "orders", "total_kg",
         F.greatest(
-            by_weight,
+            F.ceil(F.col("total_kg") / F.nullif(largest_capacity(vehicle_types), F.lit(0.0))),
             F.ceil(F.col("orders") / F.lit(stop_limit)),
             F.lit(1),
         ).cast("bigint").alias("min_vehicles"),

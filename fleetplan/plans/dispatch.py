@@ -48,6 +48,11 @@ class DispatchResult:
     def kpis(self) -> DataFrame:
         return reports.plan_kpis(self.loads, self.admissions)
 
+    def release(self) -> None:
+        """Free the cached tables, once what was wanted of the plan is saved."""
+        for table in (self.sequence, self.stops, self.admissions, self.ranked, self.matches, self.vehicles):
+            table.unpersist()
+
     def final_outcomes(self) -> DataFrame:
         """Each order's outcome with its stop position; unreached accepted orders become ``time_backlog``."""
         from pyspark.sql import functions as F

@@ -112,7 +112,9 @@ def refresh_plans(spark: SparkSession, rebuilt: DataFrame, lookups: OrderBook, w
     plans = cut_lineage(rebuilt.select("plan_id").distinct())
     m = cut_lineage(master.join(plans, "plan_id", "left_semi"))
     zoned = sector_zones(m, lookups.plans)
-    outcomes = cut_lineage(dispatch(lookups, m, zoned).final_outcomes())
+    planned = dispatch(lookups, m, zoned)
+    outcomes = cut_lineage(planned.final_outcomes())
+    planned.release()
     old = _latest_or_none(spark, f"{work}/plan_outcomes", outcomes.schema)
     store.save(merge_by_key(old, outcomes, plans, "plan_id"), f"{work}/plan_outcomes")
 

@@ -80,6 +80,16 @@ def test_fit_vehicle_boundaries(spark, vehicle_types):
     assert [got[i] for i in range(6)] == [1, 2, 2, 3, 4, None]
 
 
+def test_fit_vehicle_in_large_odd_and_empty_catalogues(spark):
+    rows = [(i, "class", 10.0 * (i // 2), 1.0, 1.0, 1.0) for i in range(3000)] + [(None, "no id", 5.0, 1.0, 1.0, 1.0), (9000, "no capacity", None, 1.0, 1.0, 1.0)]
+    many = spark.createDataFrame(rows, TABLE_SCHEMAS["vehicle_types"])
+    prof = spark.createDataFrame([(1, 1, 5.0), (1, 2, 12345.0), (1, 3, None)], "plan_id long, zone_id int, weight_kg double")
+    got = {r["zone_id"]: (r["vehicle_type_id"], r["capacity_kg"]) for r in costing.fit_vehicle(prof, many).collect()}
+    assert got == {1: (2, 10.0), 2: (2470, 12350.0), 3: (None, None)}
+    assert [r["vehicle_type_id"] for r in costing.fit_vehicle(prof, many.limit(0)).collect()] == [None] * 3
+    assert profiles.min_vehicles(prof.withColumn("order_id", F.col("zone_id")), many.limit(0)).first()["min_vehicles"] == 1
+
+
 def test_trip_cost_example(spark, vehicle_types):
     zoned = spark.createDataFrame([(1, 1, 10, 0.0, 1.0, 100.0), (1, 1, 11, 0.0, 3.0, 100.0)],
                                   "plan_id long, zone_id int, order_id long, lat double, lon double, weight_kg double")
