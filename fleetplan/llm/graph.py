@@ -37,6 +37,21 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
             return labels.select("node", "component")
 
 
+def merged_components(labels: DataFrame, edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The components ``labels`` after more ``edges``, which may name nodes that it lacks.
+
+    Only the components that the new edges join are worked on, not the edges
+    that made them.
+    """
+    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("node").alias(end), F.col("component").alias("_in")), end, "left").withColumn(end, F.coalesce("_in", end)).drop("_in")
+    joined = components(ends, "a", "b")
+    moved = labels.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
+    moved = moved.select("node", F.coalesce("_to", "component").alias("component"))
+    return saved(moved.unionByName(joined.join(labels, "node", "left_anti")))
+
+
 def _jump(labels: DataFrame) -> DataFrame:
     """Replace each label by the label of the node it names."""
     up = labels.select(F.col("node").alias("component"), F.col("component").alias("up"))

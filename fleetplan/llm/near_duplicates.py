@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.functions.joins import small
-from fleetplan.llm.graph import components
+from fleetplan.llm.graph import components, merged_components
 from fleetplan.llm.tables import saved
 from fleetplan.llm.words import buffers, mix, powers, shingles, slices, word_hashes
 
@@ -162,7 +162,7 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: float, n: int) ->
     links = _confirmed(pairs, _sets_of(documents, nodes, ends, n), similarity)
     labels = components(links, "node", "other")
     more = _links_between(documents, nodes, members, labels, similarity, n)
-    return labels if more.isEmpty() else components(links.unionByName(more), "node", "other")
+    return labels if more.isEmpty() else merged_components(labels, more, "node", "other")
 
 
 def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, labels: DataFrame, similarity: float, n: int) -> DataFrame:

@@ -66,6 +66,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 150)}
 
 
+def test_components_after_more_edges(spark):
+    pick = random.Random(5)
+    edges = [(pick.randrange(200), pick.randrange(200)) for _ in range(160)]
+    early, late = (spark.createDataFrame(rows, "a long, b long") for rows in (edges[:80], [*edges[80:], (900, 901), (None, 3)]))
+    got = graph.merged_components(graph.components(early, "a", "b"), late, "a", "b").collect()
+    assert sorted(got) == sorted(graph.components(early.union(late), "a", "b").collect())
+
+
 def test_mix_meets_its_targets_and_keeps_texts_whole(documents):
     totals, _ = mixing.mix(documents, mixing.rotating_weights(documents), block=64)
     rows = totals.collect()
