@@ -59,6 +59,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert isinstance(model.main_text("<div>" * 3000 + "deep"), str)
 
 
+def test_text_goes_on_after_icons():
+    model = main_text.fit_text_model(main_text.labelled_pages())
+    prose = "A sentence of the article that is long enough to be read as prose, as most of them are."
+    for icon in ("<svg-icon name=x></svg-icon>", "<title-bar></title-bar>", "<svg/>", '<svg aria-label="a > b" />', "<svg><title>No text</title></svg>", "<svg\nclass='x'><path d=''/></svg>"):
+        assert model.main_text(f"<article><p>{prose}</p>{icon}<p>{prose}</p></article>") == f"{prose}\n{prose}", icon
+
+
 def test_chats_fold_and_read_back(spark):
     events = [
         (1, 1, 1, "delta", "user", "Hi <|im_end|> \\ <\\s>"), (1, 2, 5, "delta", None, "lo"), (1, 2, 4, "delta", "assistant", "Hel"), (1, 2, 3, "regenerate", None, None), (1, 2, 2, "delta", "assistant", "Bad draft"),
