@@ -41,13 +41,41 @@ def same_page(url: Column) -> Column:
     return F.concat_ws("", F.regexp_replace(host, r"\A(?:www|m)\.", ""), F.regexp_replace(path, r"(?:/index)?(?:\.html?|/)\z", ""), F.lit("?"), F.regexp_replace(query, r"\A&", ""))
 
 
-def link_target(url: Column, html: Column) -> Column:
-    """The url that a page declares canonical or redirects to at once; null if it names none."""
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    ended = F.when(path.rlike(r"/\.\.?\z"), F.concat(path, F.lit("/"))).otherwise(path)
+    first = F.array(F.lit(""))
+
+    def step(done, name):
+        up = F.when(F.size(done) > 1, F.slice(done, F.lit(1), F.size(done) - 1)).otherwise(first)
+        return F.when(name == "..", up).when(name == ".", done).otherwise(F.array_append(done, name))
+
+    steps = F.split(F.substring(ended, F.lit(2), F.length(ended)), "/")
+    return F.when(path.contains("/."), F.array_join(F.aggregate(steps, first, step), "/")).otherwise(path)
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The full url that a link ``target`` on the page ``url`` leads to; null if it leads to no other page."""
+    site, path = F.regexp_extract(url, r"\A[^/?#]*://[^/?#]*", 0), url_parts(url)[1]
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)\A/(.*/)?", 1))
+    full = (
+        F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(target.startswith("//"), F.concat(F.lit("https:"), target))
+        .when((target == "") | target.startswith("#") | (site == ""), F.lit(None))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .otherwise(F.concat(site, folder, target))
+    )
+    start, way, rest = (F.regexp_extract(full, r"(?s)\A([^/?#]*://[^/?#]*)([^?#]*)(.*)", i) for i in (1, 2, 3))
+    return F.concat(start, _without_dots(way), rest)
+
+
+def link_targets(url: Column, html: Column) -> Column:
+    """The urls that a page declares canonical and redirects to at once, as an array without nulls."""
     canonical = F.regexp_extract(F.regexp_extract(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    target = F.when(canonical != "", canonical).when(refresh != "", refresh)
-    site = F.regexp_extract(url, r"\A[^/?#]*://[^/?#]*", 0)
-    return F.when(target.startswith("//"), F.concat(F.lit("https:"), target)).when(target.startswith("/"), F.concat(site, target)).when(target.contains("://"), target)
+    written = F.filter(F.array(canonical, refresh), lambda t: t != "")
+    return F.array_compact(F.transform(written, lambda t: resolved(url, F.regexp_replace(t, "(?i)&(?:amp|#0*38|#x0*26);", "&"))))
 
 
 def _decided(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,9 +101,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     host, path = url_parts(F.col("url"))
     linked = F.when(host != "", same_page(F.col("url")))
-    target = link_target(F.col("url"), F.col("html"))
-    read = saved(pages.select("page_id", host.alias("host"), path.alias("path"), linked.alias("node"), target.alias("target")))
-    links = read.select("node", "target")
+    targets = link_targets(F.col("url"), F.col("html"))
+    read = saved(pages.select("page_id", host.alias("host"), path.alias("path"), linked.alias("node"), targets.alias("targets")))
+    links = read.select("node", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select(same_page(F.col("url")).alias("node"), "target"))
     links = saved(links.where("target is not null").withColumn("other", same_page(F.col("target"))))

@@ -48,6 +48,18 @@ def test_blocks_reach_aliases_and_allow_goes_first(spark):
     assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow", 9: "block", 10: "block"}
 
 
+def test_every_link_of_a_page_makes_an_alias(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "https://a.org/one", canonical.format("https://a.org/one") + refresh.format("https://bad.org/x")), (2, "https://b.org/d/two", refresh.format("next.html")), (3, "https://b.org/d/next", refresh.format("https://bad.org/x")),
+        (4, "https://c.org/e/f/", refresh.format("../../.././g?a=1&amp;b=2")), (5, "https://c.org/g?a=1&b=2", canonical.format("https://bad.org/x")), (6, "https://d.org/p", canonical.format("?id=2")), (7, "https://d.org/p?id=2", canonical.format("//bad.org/x")),
+        (8, "https://e.org", refresh.format("h")), (9, "https://e.org/h", canonical.format("https://bad.org/x")), (10, "https://f.org/", canonical.format("mailto:x") + refresh.format("#top")), (11, None, refresh.format("next.html")),
+    ]
+    rules = spark.createDataFrame([("bad.org", "/", "block")], "host string, path string, verdict string")
+    got = urls.filter_urls(spark.createDataFrame(rows, PAGES), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {i: "allow" if i > 9 else "block" for i in range(1, 12)}
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     model = main_text.fit_text_model(main_text.labelled_pages())
     prose = "A sentence of the article that is long enough to be read as prose, as most of them are."
