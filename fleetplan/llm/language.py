@@ -54,13 +54,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _log_share(counts: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
-    """Languages, entries and ``log(share of the entry in the language)`` less its mean over languages."""
-    rows = counts.collect()
-    languages = sorted({k for r in rows for k in r["by_lang"]})
-    seen = np.array([[r["by_lang"].get(k, 0) for k in languages] for r in rows], np.float64).reshape(len(rows), len(languages))
-    share = np.log((seen + 0.5) / (seen.sum(0) + 0.5 * max(len(rows), 1)))
-    return languages, [r["entry"] for r in rows], (share - share.mean(1, keepdims=True)).astype(np.float32)
+def _log_share(by_lang: list[dict[str, int]], languages: list[str]) -> np.ndarray:
+    """``log(share of the entry in the language)`` less its mean over languages, a row for each entry.
+
+    An entry that a language lacks has the same small share in all of them, so
+    that a language with little text does not win by the words it never saw.
+    """
+    seen = np.array([[n.get(k, 0) for k in languages] for n in by_lang], np.float32).reshape(len(by_lang), len(languages))
+    size = seen.sum(0, dtype=np.float64)
+    share = np.log(seen / (size + 100).astype(np.float32) + np.float32(0.5 / (size.max(initial=1) + 0.5 * len(by_lang))))
+    return share - share.mean(1, keepdims=True) if languages else share
 
 
 def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, max_entries: int = MAX_ENTRIES) -> LanguageModel:
@@ -80,14 +83,11 @@ def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, max_entr
         by_lang = by_lang.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n"))
         return by_lang.where("n > 1").orderBy(F.desc("n"), "entry").limit(max_entries // 2)
 
-    languages, words, by_word = _log_share(commonest(used))
-    others, pieces, by_piece = _log_share(commonest(parts))
+    words, pieces = commonest(used).collect(), commonest(parts).collect()
     used.unpersist()
-    if not words or languages != others:  # too little text for even one repeated word in each language
-        by_word, words, languages = np.zeros((0, len(others)), np.float32), [], others
-    return LanguageModel(
-        languages, {w: i for i, w in enumerate(words)}, {g: len(words) + i for i, g in enumerate(pieces)}, np.concatenate([by_word, by_piece])
-    )
+    languages = sorted({k for r in [*words, *pieces] for k in r["by_lang"]})
+    table = np.concatenate([_log_share([r["by_lang"] for r in rows], languages) for rows in (words, pieces)])
+    return LanguageModel(languages, {r["entry"]: i for i, r in enumerate(words)}, {r["entry"]: len(words) + i for i, r in enumerate(pieces)}, table)
 
 
 class _Scorer:

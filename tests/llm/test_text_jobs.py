@@ -101,6 +101,16 @@ def test_languages_on_held_out_texts(spark):
     assert all(r["lang"] == r["found"] and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_a_language_without_a_repeated_word_leaves_the_others_their_words(spark):
+    # Made-up languages; the third has one short text.
+    rows = [(i, " ".join(prose(i, 60, "abcdef" if i % 2 else "defghi")), "xx" if i % 2 else "yy") for i in range(80)]
+    model = language.fit_languages(spark.createDataFrame([*rows[:60], (100, "kluz", "zz")], "doc_id long, text string, lang string"))
+    assert model.languages == ["xx", "yy", "zz"] and {w for _, text, _ in rows[:4] for w in text.split()} & set(model.words)
+    held = spark.createDataFrame(rows[60:], "doc_id long, text string, lang string")
+    got = held.select("lang", language.language_of(spark, model)("text")["lang"].alias("found")).collect()
+    assert all(r["lang"] == r["found"] for r in got)
+
+
 def test_text_counts_and_learned_rules(spark, documents):
     text = "a b c x a b c\n\n#tag a\n#tag a\n"
     counts = spark.createDataFrame([(text,), (None,)], "text string").select(quality.text_counts("text").alias("c")).select("c.*").collect()
