@@ -6,9 +6,10 @@ knows is scored by its own frequencies. An unseen word is scored by its
 longest n-grams that the model knows, falling back length by length, and at
 last by nothing at all. A text goes to the language with the highest mean.
 
-Counting runs in Spark over a sample of labelled texts whose size is a
-parameter; the model keeps no more than ``MAX_ENTRIES`` words and n-grams, so
-it is small enough to send to every task whatever the size of the corpus.
+Counting runs in Spark over a sample of up to ``TRAINING_TEXTS`` labelled texts
+for each language, so a rare language is learned in a corpus of any size. The
+model keeps no more than ``MAX_ENTRIES`` words and n-grams, the commonest of
+each language, so it is small enough to send to every task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplan.llm.tables import drawn
+from fleetplan.functions.joins import small
+from fleetplan.llm.tables import saved
 
 TRAINING_TEXTS = 5_000
 MAX_ENTRIES = 100_000
@@ -66,22 +68,32 @@ def _log_share(by_lang: list[dict[str, int]], languages: list[str]) -> np.ndarra
     return share - share.mean(1, keepdims=True) if languages else share
 
 
+def _drawn_by_language(texts: DataFrame, most: int) -> DataFrame:
+    """About ``most`` texts of each language, drawn by a hash of their id: the same ones on each run."""
+    counts = small(saved(texts.groupBy("lang").agg(F.count("*").alias("_texts"))))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    return texts.join(counts, "lang").where(place * F.col("_texts") < most).drop("_texts")
+
+
 def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, max_entries: int = MAX_ENTRIES) -> LanguageModel:
-    """Fit on rows with ``doc_id``, ``text`` and ``lang``, about ``max_texts`` of them.
+    """Fit on rows with ``doc_id``, ``text`` and ``lang``, about ``max_texts`` of each language, or all if it has fewer.
 
     Rows with a null among the three teach nothing. Without any labelled
     row the model knows no language and every text is ``und``.
     """
-    sample = drawn(labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang"), "doc_id", max_texts)
+    sample = _drawn_by_language(labelled.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "text", "lang"), max_texts)
     used = sample.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     marked = F.concat(F.lit("#"), "word", F.lit("#"))
     grams = ", ".join(f"transform(sequence(1, greatest(length(marked) - {n - 1}, 1)), i -> substring(marked, i, {n}))" for n in range(1, LONGEST + 1))
     parts = used.withColumn("marked", marked).select("lang", "n", F.expr(f"explode(array_distinct(concat({grams})))").alias("word"))
 
+    sizes = F.broadcast(used.groupBy("lang").agg(F.sum("n").alias("size")))
+
     def commonest(counts: DataFrame) -> DataFrame:
-        by_lang = counts.groupBy(F.col("word").alias("entry"), "lang").agg(F.sum("n").alias("n"))
-        by_lang = by_lang.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n"))
-        return by_lang.where("n > 1").orderBy(F.desc("n"), "entry").limit(max_entries // 2)
+        """The entries with the highest share in any one language, whatever the language's size."""
+        by_lang = counts.groupBy(F.col("word").alias("entry"), "lang").agg(F.sum("n").alias("n")).join(sizes, "lang")
+        by_lang = by_lang.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.max(F.col("n") / F.col("size")).alias("share"))
+        return by_lang.orderBy(F.desc("share"), "entry").limit(max_entries // 2)
 
     words, pieces = commonest(used).collect(), commonest(parts).collect()
     used.unpersist()

@@ -111,6 +111,17 @@ def test_a_language_without_a_repeated_word_leaves_the_others_their_words(spark)
     assert all(r["lang"] == r["found"] for r in got)
 
 
+def test_a_rare_language_is_learned_beside_large_ones(spark):
+    # Made-up languages; the third has three texts among 600.
+    letters = {"xx": "abcdef", "yy": "defghi", "zz": "jklmn"}
+    rows = [(i, " ".join(prose(i, 60, letters[lang])), lang) for i, lang in enumerate(["xx", "yy"] * 300 + ["zz"] * 6)]
+    model = language.fit_languages(spark.createDataFrame(rows[:603], "doc_id long, text string, lang string"), max_texts=20, max_entries=300)
+    assert sum(w[0] in letters["zz"] for w in model.words) > 30
+    held = spark.createDataFrame(rows[590:], "doc_id long, text string, lang string")
+    got = held.select("lang", language.language_of(spark, model)("text")["lang"].alias("found")).collect()
+    assert all(r["lang"] == r["found"] for r in got)
+
+
 def test_text_counts_and_learned_rules(spark, documents):
     text = "a b c x a b c\n\n#tag a\n#tag a\n"
     counts = spark.createDataFrame([(text,), (None,)], "text string").select(quality.text_counts("text").alias("c")).select("c.*").collect()
