@@ -5,9 +5,11 @@ numbers that are valid in form, and these always count. Wide generators then
 propose every span that might be one of them, written otherwise: spelled-out
 addresses, numbers without a plus sign or with odd separators. Boosted trees
 score each proposal by its format and the words before it. They learn from
-the corpus: a proposal is a positive example if a strict pattern confirms it.
-For each kind the threshold is the lowest at which enough of the proposals
-above it were confirmed on held-out texts.
+the corpus: positive examples are the spans that a strict pattern confirms, as
+they are and rewritten into the looser forms. A proposal that no strict pattern
+confirms is a negative example, unless it has one of those forms itself and so
+may well be right. For each kind the threshold is the lowest at which enough of
+the held-out proposals above it are rewritten spans.
 
 Everything but the fit to a bounded table of numbers runs in Spark SQL
 functions, row by row and without a shuffle.
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.llm.boosting import Split, fit_trees, log_odds, score_sql
-from fleetplan.llm.tables import drawn
+from fleetplan.llm.tables import drawn, saved
 
 TRAINING_TEXTS = 20_000
 TRAINING_SPANS = 50_000
@@ -46,7 +48,18 @@ _HINTS = {
     "card": "card|karte|carte|tarjeta|visa|master",
     "phone": "phone|tel|call|mobil|fax|handy|móvil",
 }
-FEATURES = ["kind_no", "digits", "signs", "groups", "longest", "plus", "dots", "hinted", "glued"]
+FEATURES = ["kind_no", "digits", "signs", "groups", "longest", "plus", "dots", "hinted", "glued", "trunk", "figure", "luhn"]
+# Dates, amounts with grouped thousands, decimal numbers, and four short numbers with dots.
+_FIGURE = (
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"
+    r"|\A[1-9][0-9]{0,2}(?:([. ])[0-9]{3})(?:\3[0-9]{3})*\z|\A[0-9]+\.[0-9]+\z|\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z|\A(?:19|20)[0-9]{2}(?: ?[-/ ] ?(?:19|20)[0-9]{2})+\z"
+)
+# Made-up numbers that are no personal data, for corpora that have few of them.
+PLAIN_NUMBERS = [
+    text
+    for i in range(40)
+    for text in (f"on 20{i % 30:02}-0{i % 9 + 1}-{i % 18 + 10} {i % 14 + 10}:30", f"am {i % 18 + 10}.0{i % 9 + 1}.20{i % 30:02} 1{i % 9}", f"sum {i + 1}.{i + 200}.{i + 300}.{i + 400}", f"id {73_914_287_651 * (i + 1)}", f"ratio {i}.{918_273_645 + i}", f"from {1950 + i}-{1960 + i} {1970 + i}")
+]
 _SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -107,6 +120,9 @@ def _with_candidates(documents: DataFrame) -> DataFrame:
             F.coalesce(F.array_max(F.transform(runs, F.length)), F.lit(0)).alias("longest"), value.startswith("+").cast("int").alias("plus"),
             (F.length(value) - F.length(F.replace(value, F.lit("."), F.lit("")))).alias("dots"), hinted.cast("int").alias("hinted"),
             F.substring(text, s["start"], F.lit(1)).rlike(r"\w").cast("int").alias("glued"),
+            value.rlike(r"\A(?:0[1-9]|\()").cast("int").alias("trunk"), value.rlike(_FIGURE).cast("int").alias("figure"),
+            F.when((kind == KINDS.index("card")) & _valid("card", s), 1).otherwise(0).alias("luhn"),
+            value.rlike(r"(?i)[(\[](?:at|dot)[)\]]").alias("spelled_out"),
             F.exists("_strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & (b["kind_no"] == kind)).alias("confirmed"),
             F.exists("_strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("taken"),
         )
@@ -122,20 +138,49 @@ class SpanModel:
     thresholds: list[float]
 
 
+def _loosened(kind: Column, value: Column, form: Column) -> Column:
+    """A strict match written in one of six looser forms; null for IP addresses, which have none."""
+    digits, name, host = _digits(value), F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    local = F.right(digits, F.lit(10))
+    phone = (
+        F.when(form == 0, F.substring(value, 2, 100)).when(form == 1, F.regexp_replace(local, r"\A(.{2,3})(.{3})(.{4})\z", "($1) $2-$3")).when(form == 2, F.regexp_replace(local, r"\A(.{2,3})(.{3})(.{4})\z", "$1-$2-$3"))
+        .when(form == 3, F.concat(F.lit("0"), F.regexp_replace(local, r"\A(.{3})", "$1 "))).when(form == 4, F.concat(F.lit("0"), F.regexp_replace(local, r"\A(.{2})(.{4})", "$1/$2 "))).otherwise(F.concat(F.lit("0"), F.regexp_replace(F.right(digits, F.lit(9)), r"\A(.)(..)(..)(..)", "$1.$2.$3.$4.")))
+    )
+    mail = F.when(form < 2, F.concat(name, F.lit("(at)"), host)).when(form < 4, F.concat(name, F.lit(" [at] "), F.replace(host, F.lit("."), F.lit(" [dot] ")))).otherwise(F.concat(name, F.lit(" (at) "), F.replace(host, F.lit("."), F.lit(" (dot) "))))
+    card = F.regexp_replace(digits, "(.{4})(?=.)", "$1.")
+    return F.when(kind == KINDS.index("phone"), phone).when(kind == KINDS.index("email"), mail).when(kind == KINDS.index("card"), card)
+
+
 def fit_spans(documents: DataFrame, max_texts: int = TRAINING_TEXTS, max_spans: int = TRAINING_SPANS, precision: float = 0.98) -> SpanModel:
     """Learn from the proposals of at most ``max_texts`` documents with an id, and at most ``max_spans`` of those.
 
-    A kind without enough confirmed proposals gets an infinite threshold: only strict matches count.
+    A kind without enough confirmed spans to rewrite gets an infinite threshold: only strict matches count.
     """
-    rows = _with_candidates(drawn(documents.select("doc_id", "text"), "doc_id", max_texts)).select("doc_id", F.explode("_wide").alias("s"))
-    rows = rows.select("doc_id", *(F.col(f"s.{f}") for f in [*FEATURES, "confirmed", "start"])).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "kind_no").limit(max_spans).collect()
+    def proposals(found, *more):
+        return found.select("doc_id", F.explode("_wide").alias("s"), *more)
+
+    def before(s):
+        return F.substring(F.col("text"), F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+
+    found = _with_candidates(drawn(documents.select("doc_id", "text"), "doc_id", max_texts))
+    sure = F.transform("_strict", lambda s: F.struct(s["start"].alias("at"), s["kind_no"].alias("kind"), s["value"].alias("value"), before(s).alias("before")))
+    found = saved(found.select("doc_id", "_wide", sure.alias("sure")))
+    loose = found.select("doc_id", F.explode("sure").alias("c")).select("doc_id", "c.*")
+    loose = loose.withColumn("value", _loosened(F.col("kind"), F.col("value"), F.pmod(F.xxhash64("doc_id", "at"), F.lit(6)))).where("value is not null")
+    loose = _with_candidates(loose.withColumn("text", F.concat("before", "value")))
+    loose = proposals(loose, "kind", "at", F.length("before").alias("from")).where("s.kind_no = kind and s.start = from and not s.confirmed")
+    plain = _with_candidates(documents.sparkSession.createDataFrame(list(enumerate(PLAIN_NUMBERS)), "doc_id long, text string"))
+    maybe = "not s.taken and CASE s.kind_no WHEN 0 THEN s.spelled_out WHEN 2 THEN s.luhn = 1 WHEN 3 THEN s.digits between 9 and 15 and s.figure = 0 and (s.trunk = 1 or s.groups between 2 and 5) ELSE false END"
+    given = proposals(found).where(f"not ({maybe})").unionByName(proposals(plain))
+    rows = given.withColumns({"at": F.col("s.start"), "rewritten": F.lit(False)}).unionByName(loose.select("doc_id", "s", "at", F.lit(True).alias("rewritten")))
+    rows = rows.select("doc_id", *(F.col(f"s.{f}") for f in [*FEATURES, "confirmed"]), "at", "rewritten").orderBy(F.xxhash64("doc_id", "at"), "doc_id", "kind_no", "rewritten").limit(max_spans).collect()
     x = np.array([[float(r[f]) for f in FEATURES] for r in rows], np.float64).reshape(-1, len(FEATURES))
-    right = np.array([r["confirmed"] for r in rows], bool)
+    right, sure = np.array([r["confirmed"] or r["rewritten"] for r in rows], bool), np.array([r["confirmed"] for r in rows], bool)
     held = np.arange(len(rows)) % 3 == 2
     trees = fit_trees(x[~held], FEATURES, right[~held].astype(float))
     odds, thresholds = log_odds(trees, x, FEATURES), []
     for kind in range(len(KINDS)):
-        mine = held & (x[:, 0] == kind)
+        mine = held & ~sure & (x[:, 0] == kind) & (odds > 0)
         order = np.argsort(-odds[mine], kind="stable")
         values, good = odds[mine][order], np.cumsum(right[mine][order])
         last = np.flatnonzero(np.append(np.diff(values) != 0, True)[: len(values)] & (good >= precision * (np.arange(len(good)) + 1)) & (good >= 20))

@@ -154,6 +154,16 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.redacted(docs, model).first()["text"] == "mail é [EMAIL], or x@y"
 
 
+def test_looser_forms_are_found_and_plain_numbers_left(spark):
+    # Made-up numbers and addresses.
+    pick = random.Random(3)
+    rows = [f"Call +{pick.choice(['1 ', '44 ', '49 '])}{pick.randrange(200, 999)} {pick.randrange(200, 999)} {pick.randrange(1000, 9999)} or write to {w}@{w}.org today" for w in prose(4, 400)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    texts = ["Call (212) 555-0199 today", "Call 0171 5551234 today", "write to ann (at) home (dot) org", "On 2024-01-15 10:30 it was 1.234.567.890", "order 48213377120"]
+    found = personal_data.redacted(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), personal_data.fit_spans(docs))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == ["Call [PHONE] today", "Call [PHONE] today", "write to [EMAIL]", *texts[3:]]
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = [(i, " ".join(prose(500 + i, 30))) for i in range(20)] + [(90, None), (91, "the of")]
     pick, rows = random.Random(2), []
