@@ -40,6 +40,6 @@ def plan_tables(result) -> dict:
 def write_plan(result, path: str, fmt: str = "parquet") -> dict[str, str]:
     """Save accepted orders, rejected orders and route loads below ``path``; return their folders."""
     tables = plan_tables(result)
-    # Route numbers start anew in each plan, so accepted orders lie in a folder for each.
-    tables["accepted"] = tables["accepted"].repartition("plan_id")
+    # Route numbers start anew in each plan, so accepted orders lie in a folder for each; a large one is split over tasks.
+    tables["accepted"] = tables["accepted"].hint("rebalance", "plan_id")
     return {name: store.save(df, f"{path.rstrip('/')}/{name}", fmt, ("plan_id",) if name == "accepted" else ()) for name, df in tables.items()}
