@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from fleetplan.llm.words import buffers, slices
 
 # Rows of the table of linked ids that are sent to every task; a larger one is joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
-MEMORY = 200_000  # words that a task remembers, before it starts anew
+MEMORY = 400_000  # words that a task remembers, before it starts anew
 _GAP = re.compile(r" (?<=\S )(?=\S)")
 _SPACE = "\u2581"  # stands for a space in the pieces
+_NONE = np.zeros(0, np.int64)
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 _ROW = pa.struct([*((n, pa.int64()) for n in _NUMBERS), ("groups", pa.string()), ("links", pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int64())])))])
 
@@ -51,7 +53,7 @@ class _ByteLevel:
         self.tokens = [bytes(byte.get(c, 32) for c in entry) for entry in entries]
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch([f" {w}" for w in words], add_special_tokens=False)]
+        return [e.ids for e in self.model.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
 
 
 class _Pieces:
@@ -78,15 +80,18 @@ class _Memory:
         self.clear()
 
     def clear(self) -> None:
-        self.ids, self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.start, self.count = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.exact = np.zeros(0, bool)
 
     def learn(self, words: list[str]) -> None:
         found = self.model.encode(words)
-        count = np.array([len(x) for x in found], np.int64)
-        exact = [b"".join([self.model.tokens[i] for i in x]) == f" {w}".encode() for x, w in zip(found, words, strict=True)]
+        count, tokens = np.fromiter(map(len, found), np.int64, len(found)), self.model.tokens
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(count.sum()))
+        exact = np.ones(len(words), bool)
+        if b"".join([tokens[i] for i in ids.tolist()]) != f" {' '.join(words)}".encode():
+            exact[:] = [b"".join([tokens[i] for i in x]) == f" {w}".encode() for x, w in zip(found, words, strict=True)]
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(count) - count])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.int64)])
+        self.ids = np.concatenate([self.ids, ids])
         self.count, self.exact = np.concatenate([self.count, count]), np.concatenate([self.exact, exact])
 
 
@@ -143,13 +148,13 @@ def _aligner(first: str, second: str):
             for m in (numbers, *memories):
                 m.clear()
         known = len(numbers)
-        found = [list(map(numbers.__getitem__, _GAP.split(t))) if t else [] for t in texts]
+        found = [np.fromiter(map(numbers.__getitem__, parts := _GAP.split(t)), np.int64, len(parts)) if t else _NONE for t in texts]
         if len(numbers) > known:
             new = list(numbers)[known:]
             for m in memories:
                 m.learn(new)
         at = np.cumsum([0, *map(len, found)])
-        words = np.array([w for f in found for w in f], np.int64)
+        words = np.concatenate([*found, _NONE])
         exact = _sums(~(memories[0].exact & memories[1].exact)[words], at) == 0
         return words[np.repeat(exact, np.diff(at))], np.cumsum([0, *np.where(exact, np.diff(at), 0)])
 
@@ -172,7 +177,7 @@ def _aligner(first: str, second: str):
         linked: list = [None, None]
         linked[s], linked[1 - s] = np.repeat(ids[s], overlaps), ids[1 - s][_runs(from_, overlaps)]
         links = _sums(overlaps, borders[s])
-        pairs = linked[0] * len(b.length) + linked[1]
+        pairs = linked[0].astype(np.int64) * len(b.length) + linked[1]
         return ids, borders, common, links, pairs
 
     def counted(pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
