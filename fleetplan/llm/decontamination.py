@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.functions.joins import small
+from fleetplan.llm.tables import saved
 from fleetplan.llm.words import buffers, mix, shingles, slices, word_hashes
 
 SEED_WORDS = 4
@@ -158,17 +159,19 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, items_per_pas
         ids = benchmark.select("item_id").schema.add("item", "integer").add("item_words", "integer")
         names = spark.createDataFrame([(r["item_id"], i, len(w)) for i, (r, w) in enumerate(zip(items, index.value.items, strict=True))], ids)
         rows = documents.select("doc_id", F.explode(hold("text")).alias("hit")).select("doc_id", "hit.*")
-        return rows.join(F.broadcast(names), "item").select("doc_id", "item_id", "item_words", "edits", "end_word")
+        found = saved(rows.join(F.broadcast(names), "item").select("doc_id", "item_id", "item_words", "edits", "end_word"))
+        index.destroy()  # so that only one block of items is held at a time
+        return found
 
     rows = benchmark.where("text is not null").select("item_id", "text").toLocalIterator()
-    passes = [search(items) for items in batched(rows, items_per_pass)]
-    return reduce(DataFrame.unionByName, passes or [search(())])
+    return reduce(DataFrame.unionByName, [search(items) for items in batched(rows, items_per_pass)] or [search(())])
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` less those that hold a benchmark item; rows with a null id are judged by the same rule."""
-    held = benchmark_passages(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct()
-    return documents.join(small(held), F.col("doc_id").eqNullSafe(F.col("_held")), "left_anti")
+    """``documents``, with all their columns, less those that hold a benchmark item; rows with a null id are judged by the same rule."""
+    held = benchmark_passages(documents, benchmark).select(F.col("doc_id").alias("held")).distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(small(held), F.col("row.doc_id").eqNullSafe(F.col("held")), "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ TRAINING_TEXTS = 5_000
 MAX_ENTRIES = 100_000
 LONGEST = 4
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs such as a superscript two count as word characters, but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
 _MEMORY = 400_000  # words whose scores a task remembers, before it starts anew
 
 
@@ -163,7 +165,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame, model: LanguageModel, languages: list[str] | None = None, least: float = 0.3) -> DataFrame:
-    """``documents`` in one of ``languages`` (all that the model knows, if null) with a score of ``least`` or more."""
-    judged = documents.withColumn("_judged", language_of(documents.sparkSession, model)("text"))
-    wanted = F.col("_judged.lang").isin(languages if languages is not None else model.languages)
-    return judged.where(wanted & (F.col("_judged.score") >= least)).drop("_judged")
+    """``documents``, with all their columns, in one of ``languages`` (all that the model knows, if null) with a score of ``least`` or more."""
+    judged = documents.select(F.struct("*").alias("row")).withColumn("found", language_of(documents.sparkSession, model)("row.text"))
+    wanted = F.col("found.lang").isin(languages if languages is not None else model.languages)
+    return judged.where(wanted & (F.col("found.score") >= least)).select("row.*")

@@ -126,16 +126,18 @@ def mixed_texts(documents: DataFrame, weights: DataFrame | None = None, seed: in
 
     Sorted by ``slot`` and ``start`` it is the training order. White space
     stays with the word before it, so the parts of a text join to the text.
+    Older columns with these three names are replaced, all others are kept.
     """
     parts = mix(documents, weights, seed=seed, **options)[1]
-    parts = parts.groupBy("row_key").agg(F.collect_list(F.struct("slot", "start", "epoch", "skip", "words")).alias("_parts"))
-    whole = documents.withColumn("_key", row_key(seed)).dropDuplicates(["_key"])
-    found = whole.join(parts, F.col("_key") == F.col("row_key")).drop("_key", "row_key").withColumn("_part", F.explode("_parts")).drop("_parts")
-    blank = r"[\x20\x09-\x0D]"
-    pieces = F.regexp_extract_all("text", F.lit(rf"(?:\A{blank}+)?{WORD}{blank}*"), 0)
-    cut = F.array_join(F.slice(pieces, F.col("_part.skip").cast("int") + 1, F.col("_part.words").cast("int")), "")
-    whole = (F.col("_part.skip") == 0) & (F.col("_part.words") == F.regexp_count("text", F.lit(WORD)))
-    return found.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).select("*", "_part.slot", "_part.start", "_part.epoch").drop("_part")
+    parts = parts.groupBy("row_key").agg(F.collect_list(F.struct("slot", "start", "epoch", "skip", "words")).alias("parts"))
+    whole = documents.select(row_key(seed).alias("row_key"), F.struct(*(c for c in documents.columns if c not in ("slot", "start", "epoch"))).alias("row"))
+    found = whole.dropDuplicates(["row_key"]).join(parts, "row_key").select("row", F.explode("parts").alias("part"))
+    text, blank = F.col("row.text"), r"[\x20\x09-\x0D]"
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?:\A{blank}+)?{WORD}{blank}*"), 0)
+    cut = F.array_join(F.slice(pieces, F.col("part.skip").cast("int") + 1, F.col("part.words").cast("int")), "")
+    whole = (F.col("part.skip") == 0) & (F.col("part.words") == F.regexp_count(text, F.lit(WORD)))
+    row = F.col("row").withField("text", F.when(whole, text).otherwise(cut))
+    return found.select(row.alias("row"), "part.slot", "part.start", "part.epoch").select("row.*", "slot", "start", "epoch")
 
 
 def rotating_weights(documents: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ on their full shingle sets.
 
 Groups of any size stay spread out. Texts with equal sets are one node from
 the start. Then each node is compared with the likeliest of its bands' most
-central nodes, and after that every pair of a band that is still in two
-components. Links inside a component cannot change the result, so a family
-of near copies costs links in proportion to its size, and no link that joins
-two components is lost.
+central nodes, and after that with nodes that are still in other components.
+Two sets may share a shingle that few others have, which is looked up; or they
+share only common shingles, and must then consist of them for the most part, as
+few sets do that are not linked yet. Links inside a component cannot change the
+result, so a family of near copies costs pairs in proportion to its size, and no
+link that joins two components is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ PACKED = [f"bits{i}" for i in range(HASHES // WORDS)]
 # How far an estimate from 128 two-bit values may fall below the true
 # similarity: over four standard deviations at 0.75.
 MARGIN = 0.2
+# Sets that may share a shingle for it to count as rare.
+RARE = 8
 
 _random = np.random.default_rng(20)
 _FACTOR = _random.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -112,17 +116,17 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFrame:
-    """``(doc_id, set_key, n_shingles, component_id, kept)``, one row for each row of ``documents``.
+    """``(doc_id, text_key, set_key, n_shingles, component_id, kept)``, one row for each row of ``documents``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Texts link at a
     Jaccard ``similarity`` of their ``n``-word shingle sets or more (A-Z
     lower-cased), and ``component_id`` is the smallest ``doc_id`` that links
-    reach; ``kept`` marks the row that has it. A text of fewer than ``n``
+    reach; ``kept`` marks the row that has it, and ``text_key`` is a hash of the text. A text of fewer than ``n``
     words is one shingle. Null, empty and white texts have no shingle and link
     with nothing. Repeated rows share a component and its mark; a null
     ``doc_id`` is linked as any other and counts as larger than every id.
     """
-    signed = documents.select("doc_id", _signatures(n)("text").alias("s")).select("doc_id", "s.*")
+    signed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _signatures(n)("text").alias("s")).select("doc_id", "text_key", "s.*")
     signed = saved(signed)
     packed = F.struct(*PACKED)
     nodes = (
@@ -137,9 +141,9 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, n: int = 5)
     found = nodes.select("node", "set_key", "first_id").join(named.select("node", "component_id"), "node", "left")
     found = found.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
     return (
-        signed.select("doc_id", "set_key", "n_shingles").join(found, "set_key", "left")
+        signed.select("doc_id", "text_key", "set_key", "n_shingles").join(found, "set_key", "left")
         .withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "set_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "text_key", "set_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 
 
@@ -168,10 +172,11 @@ def _links(documents: DataFrame, nodes: DataFrame, similarity: float, n: int) ->
 def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, labels: DataFrame, similarity: float, n: int) -> DataFrame:
     """All links between nodes that share a band and are in different components.
 
-    One end of each is outside the band's largest component, so only those
-    nodes are compared with the rest of the band. A family of copies with many
-    edits each has very many likely pairs and hardly a link, so a pair must
-    also pass a bound: shingles that no other node has are not in common.
+    One end of each is outside the band's largest component, so only nodes
+    with a likely partner there are looked at. A family of copies with many
+    edits each has very many likely pairs and hardly a link. Pairs that share a
+    rare shingle are found by it. Any other pair has only common shingles to
+    share, so both sets must hold enough of those to reach the similarity.
     """
     placed = members.select("band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("rows"))
@@ -188,13 +193,21 @@ def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, l
     tried = [one.join(two.withColumnRenamed("band", "_band"), (F.col("band") == F.col("_band")) & likely, "left_semi") for one, two in ((a, b), (b, a))]
     open_nodes = saved(tried[0].select("node").union(tried[1].select("other")).distinct())
     sets = _sets_of(documents, nodes, open_nodes, n)
-    alone = sets.select("node", F.explode("members").alias("member")).groupBy("member").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    shared = sets.select("node", F.size("members").alias("size")).join(alone.groupBy("node").agg(F.count("*").alias("alone")), "node", "left")
-    shared = shared.select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")).where(F.col("common") >= similarity * F.col("size"))
-    a, b = sides(rows.join(saved(shared), "node"), "size", "common")
+    members = sets.select("node", F.explode("members").alias("member"))
+    rare = saved(members.groupBy("member").agg(F.min("node").alias("node"), F.count("*").alias("n")).where(F.col("n") <= RARE))
+    few = saved(members.join(small(rare.where("n > 1").select("member")), "member"))
+    own = rare.where("n = 1").select("node").unionByName(few.select("node")).groupBy("node").agg(F.count("*").alias("rare"))
+    common = sets.select("node", F.size("members").alias("size")).join(own, "node", "left")
+    common = common.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")).where(F.col("common") >= similarity * F.col("size"))
+
+    known = saved(rows.select("node", "component", "bits").dropDuplicates(["node"]).join(few, "node"))
+    a = known.select("member", "node", F.col("component").alias("c"), F.col("bits").alias("x"))
+    b = known.select(F.col("member").alias("_member"), F.col("node").alias("other"), F.col("component").alias("d"), F.col("bits").alias("y"))
+    by_shingle = a.join(b, (F.col("member") == F.col("_member")) & (F.col("node") < F.col("other")) & likely).select("node", "other")
+    a, b = sides(rows.join(saved(common), "node"), "size", "common")
     most = F.least("common_x", "common_y")
-    pairs = a.join(b, "band").where(likely & (most >= similarity * (F.col("size_x") + F.col("size_y") - most)))
-    return _confirmed(saved(pairs.select("node", "other").distinct()), sets, similarity)
+    by_band = a.join(b, "band").where(likely & (most >= similarity * (F.col("size_x") + F.col("size_y") - most))).select("node", "other")
+    return _confirmed(saved(by_shingle.unionByName(by_band).distinct()), sets, similarity)
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -216,22 +229,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
 def without_near_duplicates(documents: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that repeat both the id and the text one stays. Rows without any
-    word all stay.
+    Of rows that repeat both the id and the set of shingles one stays. Rows
+    without any word all stay. All columns of ``documents`` are kept as they are.
     """
     judged = near_duplicates(documents, similarity, n).where("set_key is not null")
-    judged = saved(judged.groupBy("doc_id", "set_key").agg(F.first("kept").alias("kept"), F.count("*").alias("rows")))
-    keyed = documents.withColumn("_key", _full_sets(n)("text").getField("set_key"))
-    judged = judged.select(F.col("doc_id").alias("_id"), F.col("set_key").alias("_set"), "kept", "rows")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_set"))
-    left = keyed.join(small(judged.where("not kept")), same, "left_anti")
-    again = judged.where("kept and rows > 1")
+    judged = saved(judged.groupBy("doc_id", "set_key", "text_key").agg(F.first("kept").alias("kept"), F.count("*").alias("rows")))
+    rows = documents.select(F.struct("*").alias("row"))
+
+    def named(keys: DataFrame) -> tuple[DataFrame, Column]:
+        keys = keys.select(F.col("doc_id").alias("id"), "text_key")
+        return small(keys), F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_key"))
+
+    left = rows.join(*named(judged.where("not kept")), "left_anti")
+    again = judged.where("kept").groupBy("doc_id", "set_key").agg(F.min("text_key").alias("text_key"), F.collect_list("text_key").alias("all"), F.sum("rows").alias("rows")).where("rows > 1")
+    again = saved(again)
     if not again.isEmpty():
-        once = left.join(small(again), same, "left_semi").dropDuplicates(["doc_id", "_key"])
-        left = left.join(small(again), same, "left_anti").unionByName(once)
-    return left.drop("_key")
+        once = left.join(*named(again), "left_semi").withColumns({"id": F.col("row.doc_id"), "text_key": F.xxhash64("row.text")}).dropDuplicates(["id", "text_key"]).select("row")
+        left = left.join(*named(again.select("doc_id", F.explode("all").alias("text_key"))), "left_anti").unionByName(once)
+    return left.select("row.*")
 
 
 def near_duplicate_classes(spark, sf_dir: str) -> DataFrame:
     """Component and shingle count of every document: which texts are near copies, and which one to keep."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("set_key")
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("set_key", "text_key")

@@ -219,9 +219,10 @@ def spelled(spans: str) -> Column:
 def redacted(documents: DataFrame, model: SpanModel) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    A span that overlaps the one before it adds its own mark for its rest.
+    A span that overlaps the one before it adds its own mark for its rest. All
+    other columns are kept as they are.
     """
-    found = find_personal_data(documents, model)
+    found = find_personal_data(documents.select(F.struct("*").alias("row"), "text"), model)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     reach = F.aggregate("spans", F.array(F.lit(0)), lambda a, s: F.array_append(a, F.greatest(F.element_at(a, -1), s["end"])))
     found = found.withColumn("_reach", reach)
@@ -233,7 +234,7 @@ def redacted(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     rest = F.substring("text", F.element_at("_reach", -1) + 1, F.length("text"))
     text = F.when(F.size("spans") > 0, F.concat(F.array_join(F.transform("spans", piece), ""), rest)).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("strict", "spans", "_reach")
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,6 +60,43 @@ def test_no_documents(spark):
     assert decontamination.benchmark_passages(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_columns_with_other_names_stay_as_they_are(spark):
+    # Names that the operators use themselves, one of each.
+    names = "slot start epoch row_key parts part row id key text_key set_key kept _id _set _key _held held spans strict _email _judged found lang_pred node band component".split()
+    rows = [(i, " ".join(prose(i // 2, 60)), "en" if i % 2 else "fr", "a", *names) for i in range(12)]
+    docs = spark.createDataFrame(rows, ", ".join([SCHEMA, *(f"`{n}` string" for n in names)]))
+    benchmark = spark.createDataFrame([(1, rows[0][1])], "item_id long, text string")
+    results = [
+        near_duplicates.without_near_duplicates(docs), decontamination.without_benchmark_passages(docs, benchmark),
+        personal_data.redacted(docs, personal_data.fit_spans(docs)), language.in_known_language(docs, language.fit_languages(docs)),
+    ]
+    assert [r.count() for r in results[:3]] == [6, 10, 12]
+    for result in results:
+        assert result.columns == docs.columns and set(result.select(*names).distinct().collect()) <= {tuple(names)}
+    mixed = mixing.mixed_texts(docs)
+    assert sorted(mixed.columns) == sorted(docs.columns) and set(mixed.select(*names[3:]).distinct().collect()) == {tuple(names[3:])}
+
+
+def test_a_large_family_below_the_threshold_equals_brute_force(spark):
+    # Copies of one text that each changed many words, some from a copy.
+    pick, base, texts = random.Random(8), prose(77, 160), []
+    for i in range(150):
+        words = list(base if i % 5 else texts[-1] if texts else base)
+        for _ in range(pick.choice([1, 3, 5, 6, 7, 9])):
+            words[pick.randrange(len(words))] = "".join(prose(pick.random(), 2))
+        texts.append(words)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in texts]
+    first = list(range(len(sets)))
+    for _ in range(6):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 75 * len(a | b):
+                    first[i] = first[j] = min(first[i], first[j])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(sets))] == first and 1 < len(set(first)) < 150
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 4), (None, 1)]
     got = dict(graph.components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())
@@ -96,7 +133,7 @@ def test_languages_on_held_out_texts(spark):
     rows = [(i, " ".join(prose(i, 60, "abcdef" if i % 2 else "defghi")), "xx" if i % 2 else "yy") for i in range(80)]
     model = language.fit_languages(spark.createDataFrame(rows[:60], "doc_id long, text string, lang string"))
     judge = language.language_of(spark, model)
-    held = spark.createDataFrame([*rows[60:], (1, None, "und"), (2, "12 + 3", "und")], "doc_id long, text string, lang string")
+    held = spark.createDataFrame([*rows[60:], (1, None, "und"), (2, "12 + 3", "und"), (3, "½ ² ①", "und")], "doc_id long, text string, lang string")
     got = held.select("lang", judge("text").alias("j")).select("lang", "j.*").toDF("lang", "found", "score").collect()
     assert all(r["lang"] == r["found"] and 0 <= r["score"] <= 1 for r in got)
 
