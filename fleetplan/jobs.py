@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.operators import costing, loading, master as master_ops, profiles, quality, reports, routing, zoning
-from fleetplan.plans.dispatch import DispatchResult, dispatch
+from fleetplan.plans.dispatch import DispatchResult, dispatch, fleet_zones
 from fleetplan.schemas import MASTER_SCHEMA
 from fleetplan.session import ensure_checkpoint_dir, work_dir
 from fleetplan.sources import store
@@ -405,38 +405,29 @@ def ideal_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return sizing.ideal_fleet(s, m, b.vehicle_types)
 
 
-def _fleet_zoning(b: OrderBook, m: DataFrame, fleets: DataFrame) -> DataFrame:
-    """K-means zones with one zone per vehicle of the given fleet (capped at orders and points).
-
-    Plans without vehicles still get one zone, so every order receives an
-    outcome (``no_vehicle``); all candidates run in one k-means job.
-    """
-    from fleetplan.operators import kmeans
-
-    located = m.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    vehicles = loading.rank_vehicles(fleets, b.vehicle_types).groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("vehicles")
-    )
-    orders = located.groupBy("plan_id").agg(F.count(F.lit(1)).alias("orders"))
-    cands = orders.join(vehicles, "plan_id", "left").select(
-        "plan_id", F.greatest(F.least(F.coalesce("vehicles", F.lit(1)), "orders"), F.lit(1)).cast("int").alias("k")
-    )
-    zones = kmeans.kmeans_candidates(located, cands).drop("k").join(b.plans.select("plan_id"), "plan_id", "left_semi")
-    return zones.join(m.drop("plan_id"), "order_id", "inner")
-
-
 def fleet_dispatch(spark: SparkSession, folder: str, fleets: DataFrame | None = None,
                    master: DataFrame | None = None) -> tuple[OrderBook, DispatchResult]:
     b = book(spark, folder)
     m = master if master is not None else master_of(b)
     f = fleets if fleets is not None else b.fleets
-    zoned = _fleet_zoning(b, m, f)
-    return b, dispatch(b, m, zoned, fleets=f)
+    return b, dispatch(b, m, fleet_zones(m, b, f), fleets=f)
 
 
 def plan_with_fleet(spark: SparkSession, folder: str) -> DataFrame:
-    """K-means zones per vehicle of each plan's fleet; load, sequence; final outcome of every order."""
-    return fleet_dispatch(spark, folder)[1].final_outcomes()
+    """One k-means zone per vehicle of each plan's fleet; load, sequence; final outcome of every order."""
+    result = fleet_dispatch(spark, folder)[1]
+    centres = result.profile.select("plan_id", "zone_id", "centre_lat", "centre_lon")
+    return result.final_outcomes().join(centres, ["plan_id", "zone_id"], "left").select(
+        "plan_id", "order_id", "outcome", "zone_id", "centre_lat", "centre_lon", "route_id", "vehicle_type_id", "stop_seq", "elapsed_min"
+    )
+
+
+def roll_backlog_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Every depot's days in turn: which plans held each order, what became of it there, and where it went."""
+    from fleetplan.plans.backlog import roll_forward
+
+    b = book(spark, folder)
+    return roll_forward(b, master_of(b))
 
 
 def write_plan_outputs(spark: SparkSession, folder: str) -> DataFrame:

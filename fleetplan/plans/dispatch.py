@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetplan.config import STOP_LIMIT
-from fleetplan.operators import loading, reports, routing
+from fleetplan.operators import kmeans, loading, reports, routing
 from fleetplan.operators.profiles import minutes_to_deadline
 from fleetplan.operators.zoning import zone_profile
 from fleetplan.session import cut_lineage
@@ -55,8 +56,6 @@ class DispatchResult:
 
     def final_outcomes(self) -> DataFrame:
         """Each order's outcome with its stop position; unreached accepted orders become ``time_backlog``."""
-        from pyspark.sql import functions as F
-
         seq = self.sequence.where(~F.col("is_return")).select("plan_id", "route_id", "order_id", "stop_seq", "elapsed_min")
         j = self.outcomes.join(seq, ["plan_id", "route_id", "order_id"], "left")
         outcome = F.when(
@@ -68,6 +67,17 @@ class DispatchResult:
         )
 
 
+def fleet_zones(master: DataFrame, book: OrderBook, fleets: DataFrame | None = None) -> DataFrame:
+    """K-means zones of the located orders, one for each vehicle of their plan (or for each point, if there are fewer).
+
+    Unknown plans and plans without vehicles have no zones.
+    """
+    fleet = loading.rank_vehicles(fleets if fleets is not None else book.fleets, book.vehicle_types)
+    vehicles = fleet.groupBy("plan_id").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    zones = kmeans.kmeans_candidates(master, vehicles.join(book.plans.select("plan_id"), "plan_id", "left_semi"))
+    return zones.drop("k", "centre_lat", "centre_lon").join(master.drop("plan_id"), "order_id", "inner")
+
+
 def dispatch(book: OrderBook, master: DataFrame, zoned: DataFrame, fleets: DataFrame | None = None,
              profile: DataFrame | None = None, stop_limit: int = STOP_LIMIT) -> DispatchResult:
     """Plan every plan of ``zoned`` with its fleet (``fleets`` or the book's)."""

@@ -37,9 +37,10 @@ def test_kmeans_on_built_points(spark):
     rows.append((3, 10_000, 40.0, -3.0))  # one point: k is capped at 1
     master = spark.createDataFrame(rows, "plan_id long, order_id long, lat double, lon double")
     cands = spark.createDataFrame([(1, 4), (1, 9), (2, 3), (3, 5)], "plan_id long, k int")
-    z = kmeans.kmeans_candidates(master, cands).toPandas()
-    assert kmeans_violations(z, master.toPandas()) == []
-    assert set(z[z.plan_id == 3].k) == {1}
+    for cells in (kmeans.GATHERED_CELLS, 0, 300):  # in one task each, over DataFrames, and some of both
+        z = kmeans.kmeans_candidates(master, cands, n_init=4, cells=cells).toPandas()
+        assert kmeans_violations(z, master.toPandas()) == []
+        assert set(z[z.plan_id == 3].k) == {1} and len(z.drop_duplicates(["plan_id", "k"])) == 4
 
 
 def test_rank_within_matches_row_number(spark):
