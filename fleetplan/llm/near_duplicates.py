@@ -38,6 +38,7 @@ PACKED = [f"bits{i}" for i in range(HASHES // WORDS)]
 MARGIN = 0.2
 # Sets that may share a shingle for it to count as rare.
 RARE = 8
+PARTS = 64  # in which the common shingles of two sets are counted
 
 _random = np.random.default_rng(20)
 _FACTOR = _random.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -176,7 +177,7 @@ def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, l
     with a likely partner there are looked at. A family of copies with many
     edits each has very many likely pairs and hardly a link. Pairs that share a
     rare shingle are found by it. Any other pair has only common shingles to
-    share, so both sets must hold enough of those to reach the similarity.
+    share, of each part of the shingles no more than the set with fewer has.
     """
     placed = members.select("band", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("rows"))
@@ -196,16 +197,19 @@ def _links_between(documents: DataFrame, nodes: DataFrame, members: DataFrame, l
     members = sets.select("node", F.explode("members").alias("member"))
     rare = saved(members.groupBy("member").agg(F.min("node").alias("node"), F.count("*").alias("n")).where(F.col("n") <= RARE))
     few = saved(members.join(small(rare.where("n > 1").select("member")), "member"))
-    own = rare.where("n = 1").select("node").unionByName(few.select("node")).groupBy("node").agg(F.count("*").alias("rare"))
-    common = sets.select("node", F.size("members").alias("size")).join(own, "node", "left")
-    common = common.select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")).where(F.col("common") >= similarity * F.col("size"))
+    own = rare.where("n = 1").select("node", "member").unionByName(few.select("node", "member"))
+    part = F.pmod("member", F.lit(PARTS)).alias("part")
+    counts = members.select("node", part, F.lit(1).alias("n")).unionByName(own.select("node", part, F.lit(-1).alias("n"))).groupBy("node", "part").agg(F.sum("n").cast("int").alias("n"))
+    counts = counts.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("n"), F.sum("n").alias("common"))
+    counts = counts.select("node", "common", F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.coalesce(F.try_element_at("n", i.cast("long")), F.lit(0))).alias("parts"))
+    common = sets.select("node", F.size("members").alias("size")).join(counts, "node").where(F.col("common") >= similarity * F.col("size")).drop("common")
 
     known = saved(rows.select("node", "component", "bits").dropDuplicates(["node"]).join(few, "node"))
     a = known.select("member", "node", F.col("component").alias("c"), F.col("bits").alias("x"))
     b = known.select(F.col("member").alias("_member"), F.col("node").alias("other"), F.col("component").alias("d"), F.col("bits").alias("y"))
     by_shingle = a.join(b, (F.col("member") == F.col("_member")) & (F.col("node") < F.col("other")) & likely).select("node", "other")
-    a, b = sides(rows.join(saved(common), "node"), "size", "common")
-    most = F.least("common_x", "common_y")
+    a, b = sides(rows.join(saved(common), "node"), "size", "parts")
+    most = F.aggregate(F.zip_with("parts_x", "parts_y", lambda a, b: F.least(a, b)), F.lit(0), lambda a, n: a + n)
     by_band = a.join(b, "band").where(likely & (most >= similarity * (F.col("size_x") + F.col("size_y") - most))).select("node", "other")
     return _confirmed(saved(by_shingle.unionByName(by_band).distinct()), sets, similarity)
 
