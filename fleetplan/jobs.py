@@ -16,10 +16,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplan.operators import costing, loading, master as master_ops, profiles, quality, reports, routing, zoning
+from fleetplan.operators import costing, geocoding, loading, master as master_ops, profiles, quality, reports, routing, vehicle_need, zoning
+from fleetplan.plans.balanced import plan_balanced
 from fleetplan.plans.dispatch import DispatchResult, dispatch, fleet_zones
 from fleetplan.schemas import MASTER_SCHEMA
-from fleetplan.session import ensure_checkpoint_dir, work_dir
+from fleetplan.session import cut_lineage, ensure_checkpoint_dir, work_dir
 from fleetplan.sources import store
 from fleetplan.sources.book import OrderBook, read_parquet_book
 
@@ -350,6 +351,18 @@ def route_sequence_cost(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_sequence_cost(r.sequence, r.stops, r.loads, b.vehicle_types)
 
 
+def cost_to_serve(spark: SparkSession, folder: str) -> DataFrame:
+    """Route costs by customer and depot, with subtotals: who costs most to serve."""
+    b, r = sector_dispatch(spark, folder)
+    return reports.cost_to_serve(r.loads, r.admissions, b.delivery_orders, b.plans)
+
+
+def depot_vehicle_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Every route as a trip of a real vehicle, and how many of each class a depot must own for all of them."""
+    b, r = sector_dispatch(spark, folder)
+    return vehicle_need.assign_vehicles(vehicle_need.trips(r.sequence, r.stops, r.classes, b.plans))
+
+
 def plan_with_sector_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Plan all plans with sector zones and their fleets; save outputs; return final outcomes."""
     from fleetplan.sources.plan_outputs import write_plan
@@ -359,6 +372,23 @@ def plan_with_sector_zones(spark: SparkSession, folder: str) -> DataFrame:
     return r.final_outcomes()
 
 
+def geocode_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar entry of the address register for every destination."""
+    b = book(spark, folder)
+    b.require("destinations", "address_points")
+    return geocoding.match_addresses(b.destinations, b.address_points)
+
+
+def plan_balanced_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan at the orders' own addresses, with zones that keep to weight and stop limits; save and return the outcomes."""
+    b = book(spark, folder)
+    master = geocoding.at_addresses(master_ops.build_master(b), cut_lineage(geocode_destinations(spark, folder)))
+    plan = plan_balanced(b, master.persist(StorageLevel.MEMORY_AND_DISK))
+    plan.write(output_dir(spark, folder, "balanced_plan"))
+    master.unpersist()
+    return plan.outcomes.select("plan_id", "order_id", "lat", "lon", "outcome", "route_id", "vehicle_type_id", "centre_lat", "centre_lon", "stop_seq", "elapsed_min")
+
+
 # ---------------------------------------------------------------- k-means and fleet sizing
 
 

@@ -259,3 +259,24 @@ def route_sequence_cost(sequence: DataFrame, stops: DataFrame, loads: DataFrame,
         (F.col("fixed_cost_eur") + F.col("driven_km") * F.col("cost_per_km_eur")).alias("driven_cost_eur"),
         "estimated_cost_eur",
     )
+
+
+def cost_to_serve(loads: DataFrame, admissions: DataFrame, orders: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each route's cost shared among its orders by weight, totalled by depot and customer, with subtotals.
+
+    Orders of a route without any weight share equally. ``level`` names the
+    total: ``depot_customer``, ``customer``, ``depot`` or ``all``; what a level
+    sums over is null. Orders without a customer count as one unknown customer.
+    """
+    r = ["plan_id", "route_id"]
+    routes = loads.select(*r, "load_kg", "stops", F.col("cost_eur").alias("route_eur"))
+    share = F.when(F.col("load_kg") > 0, F.col("weight_kg") / F.col("load_kg")).otherwise(1 / F.col("stops"))
+    served = admissions.where(F.col("outcome") == "accepted").select(*r, "order_id", "weight_kg").join(routes, r)
+    served = served.join(orders.select("order_id", "customer_id"), "order_id").join(small(plans.select("plan_id", "depot_code")), "plan_id")
+    served = served.withColumn("cost_eur", F.col("route_eur") * share)
+    totals = served.cube("depot_code", "customer_id").agg(
+        F.grouping_id().alias("summed"), F.count(F.lit(1)).alias("orders"), F.sum("weight_kg").alias("weight_kg"), F.sum("cost_eur").alias("cost_eur"),
+    )
+    names = F.array(*map(F.lit, ("depot_customer", "depot", "customer", "all")))
+    totals = totals.where("orders > 0").select(F.get(names, F.col("summed").cast("int")).alias("level"), "depot_code", "customer_id", "orders", "weight_kg", "cost_eur")
+    return totals

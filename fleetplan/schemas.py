@@ -39,6 +39,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("province_id", S), ("province_name", S), ("country", S), ("lat", D), ("lon", D),
     ),
     "gazetteer": _schema(("place_name", S), ("country", S), ("lat", D), ("lon", D)),
+    "address_points": _schema(("address_id", L), ("address_text", S), ("lat", D), ("lon", D)),
     "plans": _schema(
         ("plan_id", L), ("depot_code", S), ("plan_kind", S), ("hub_lat", D), ("hub_lon", D),
         ("departure", TS),

@@ -37,6 +37,7 @@ class OrderBook:
     plans: DataFrame | None = None
     fleets: DataFrame | None = None
     vehicle_types: DataFrame | None = None
+    address_points: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
