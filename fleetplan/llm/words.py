@@ -17,7 +17,7 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE)] = True
