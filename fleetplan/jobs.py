@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplan.operators import costing, geocoding, loading, master as master_ops, profiles, quality, reports, routing, vehicle_need, zoning
+from fleetplan.operators import costing, geocoding, loading, master as master_ops, profiles, quality, reports, routing, stop_order, vehicle_need, zoning
 from fleetplan.plans.balanced import plan_balanced
 from fleetplan.plans.dispatch import DispatchResult, dispatch, fleet_zones
 from fleetplan.schemas import MASTER_SCHEMA
@@ -351,6 +351,18 @@ def route_sequence_cost(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_sequence_cost(r.sequence, r.stops, r.loads, b.vehicle_types)
 
 
+def improve_stop_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Shorter stop orders for the sector routes, with orders that they had missed."""
+    r = sector_dispatch(spark, folder)[1]
+    return stop_order.improve_stop_order(r.stops, r.sequence)
+
+
+def route_loading_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and units to load on each vehicle, for the orders that its route reaches."""
+    b, r = sector_dispatch(spark, folder)
+    return reports.route_loading_list(r.sequence, b.order_lines, b.products)
+
+
 def cost_to_serve(spark: SparkSession, folder: str) -> DataFrame:
     """Route costs by customer and depot, with subtotals: who costs most to serve."""
     b, r = sector_dispatch(spark, folder)

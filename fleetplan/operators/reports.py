@@ -280,3 +280,19 @@ def cost_to_serve(loads: DataFrame, admissions: DataFrame, orders: DataFrame, pl
     names = F.array(*map(F.lit, ("depot_customer", "depot", "customer", "all")))
     totals = totals.where("orders > 0").select(F.get(names, F.col("summed").cast("int")).alias("level"), "depot_code", "customer_id", "orders", "weight_kg", "cost_eur")
     return totals
+
+
+def route_loading_list(sequence: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, orders and weight of each product on each route, over the orders that the route reaches.
+
+    Lines that were sent twice count once. Unknown products and products
+    without a weight have a null weight.
+    """
+    r = ["plan_id", "route_id"]
+    reached = sequence.where(~F.col("is_return")).select(*r, "order_id")
+    lines = reached.join(order_lines.select("line_id", "order_id", "product_id", "quantity"), "order_id").dropDuplicates(["line_id"])
+    # Summed by order first, so that orders are counted without gathering them.
+    by_order = lines.groupBy(*r, "product_id", "order_id").agg(F.sum("quantity").alias("units"))
+    totals = by_order.groupBy(*r, "product_id").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.count(F.lit(1)).alias("orders"))
+    names = small(products.select("product_id", F.col("name").alias("product_name"), "unit_weight_kg"))
+    return totals.join(names, "product_id", "left").select(*r, "product_id", "product_name", "units", "orders", (F.col("units") * F.col("unit_weight_kg")).alias("weight_kg"))

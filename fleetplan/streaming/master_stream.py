@@ -9,9 +9,8 @@ arrivals. Each micro-batch
 2. rebuilds the master rows of every order it touched from everything seen
    so far, so lines that arrived before their order are picked up when the
    order comes, however late;
-3. merges those rows into the saved master table by ``order_id`` (rows of
-   untouched orders are kept, touched ones replaced whole) and saves the
-   result as a new version;
+3. merges those rows into the saved master table by ``order_id``, rewriting
+   only the buckets of the orders that it touched;
 4. optionally re-plans only the plans whose orders changed, merging their
    outcomes into the saved plan outcomes by ``plan_id``.
 
@@ -52,19 +51,11 @@ def _arrivals(spark: SparkSession, orders_landing: str, lines_landing: str, file
     return orders.unionByName(lines)
 
 
-def merge_by_key(old: DataFrame | None, new: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """``old`` without the changed keys, plus ``new``: an upsert that replaces rows whole."""
-    if old is None:
-        return new
-    return old.join(changed.select(key).distinct(), key, "left_anti").unionByName(new)
-
-
-def _latest_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return store.load(spark, path, schema)
-    except store.NothingSavedError:
-        return None
-
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("plan_id", T.LongType()), T.StructField("order_id", T.LongType()), T.StructField("outcome", T.StringType()),
+    T.StructField("zone_id", T.IntegerType()), T.StructField("route_id", T.IntegerType()), T.StructField("vehicle_type_id", T.LongType()),
+    T.StructField("stop_seq", T.IntegerType()), T.StructField("elapsed_min", T.DoubleType()),
+])
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("kg", T.DecimalType(38, 12)),
@@ -99,8 +90,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups:
             newest, rolled, lookups.destinations, lookups.province_geo
         )
     )
-    old = _latest_or_none(spark, f"{work}/master", MASTER_SCHEMA)
-    store.save(merge_by_key(old, rebuilt, changed, "order_id"), f"{work}/master")
+    store.upsert(rebuilt, changed, f"{work}/master", "order_id")
     return rebuilt
 
 
@@ -108,15 +98,14 @@ def refresh_plans(spark: SparkSession, rebuilt: DataFrame, lookups: OrderBook, w
     """Re-plan the plans whose orders changed and merge their outcomes by ``plan_id``."""
     from fleetplan.plans.dispatch import dispatch
 
-    master = store.load(spark, f"{work}/master", MASTER_SCHEMA)
+    master = saved_master(spark, work)
     plans = cut_lineage(rebuilt.select("plan_id").distinct())
     m = cut_lineage(master.join(plans, "plan_id", "left_semi"))
     zoned = sector_zones(m, lookups.plans)
     planned = dispatch(lookups, m, zoned)
     outcomes = cut_lineage(planned.final_outcomes())
     planned.release()
-    old = _latest_or_none(spark, f"{work}/plan_outcomes", outcomes.schema)
-    store.save(merge_by_key(old, outcomes, plans, "plan_id"), f"{work}/plan_outcomes")
+    store.upsert(outcomes, plans, f"{work}/plan_outcomes", "plan_id")
 
 
 def run_master_stream(spark: SparkSession, orders_landing: str, lines_landing: str, lookups: OrderBook, work: str,
@@ -144,8 +133,8 @@ def run_master_stream(spark: SparkSession, orders_landing: str, lines_landing: s
 
 
 def saved_master(spark: SparkSession, work: str) -> DataFrame:
-    return store.load(spark, f"{work}/master", MASTER_SCHEMA)
+    return store.load_buckets(spark, f"{work}/master", MASTER_SCHEMA)
 
 
 def saved_plan_outcomes(spark: SparkSession, work: str) -> DataFrame:
-    return store.load(spark, f"{work}/plan_outcomes")
+    return store.load_buckets(spark, f"{work}/plan_outcomes", OUTCOME_SCHEMA)

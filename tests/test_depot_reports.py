@@ -55,3 +55,11 @@ def test_shares_follow_weight(spark):
     got = reports.cost_to_serve(loads, admissions, orders, plans)
     assert {r["customer_id"]: (r["orders"], round(r["cost_eur"], 6)) for r in got.where("level = 'customer'").collect()} == {10: (1, 100.0), 20: (1, 200.0), None: (2, 50.0)}
     assert reports.cost_to_serve(loads, admissions.limit(0), orders, plans).isEmpty()
+
+
+def test_repeated_lines_are_loaded_once(spark):
+    sequence = spark.createDataFrame([(1, 1, 0, 7, False), (1, 1, 1, 8, False), (1, 1, 2, 7, True)], "plan_id long, route_id int, stop_seq int, order_id long, is_return boolean")
+    lines = spark.createDataFrame([(1, 7, 5, 10), (2, 7, 5, 20), (2, 7, 5, 20), (3, 8, 5, None), (4, 8, 6, 3), (5, 9, 5, 99)], "line_id long, order_id long, product_id long, quantity long")
+    products = spark.createDataFrame([(5, "Cheese", 0.5)], "product_id long, name string, unit_weight_kg double")
+    got = reports.route_loading_list(sequence, lines, products).orderBy("product_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 5, "Cheese", 30, 2, 15.0), (1, 1, 6, None, 3, 1, None)]

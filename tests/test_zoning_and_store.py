@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetplan import jobs
 from fleetplan.functions.ranking import rank_within
@@ -81,3 +82,23 @@ def test_saved_master_round_trip(spark, tiny, tmp_path):
     store.save(m.limit(0), empty)
     e = store.load(spark, empty, MASTER_SCHEMA)
     assert e.count() == 0 and e.columns == m.columns
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    where, schema = str(tmp_path / "table"), T.StructType().add("id", "long").add("value", "string")
+    with pytest.raises(store.NothingSavedError):
+        store.load_buckets(spark, where, schema)
+    first = spark.range(400).select("id", F.lit("old").alias("value"))
+    store.upsert(first, first, where, "id", buckets=16)
+    before = store.bucket_paths(spark, where, 16)
+    assert len(before) == 16
+    changed = spark.createDataFrame([(7,), (8,), (1000,)], "id long")
+    for _ in range(2):  # a restarted batch is applied again
+        store.upsert(changed.where("id != 8").withColumn("value", F.lit("new")), changed, where, "id", buckets=16)
+    touched = {r[0] for r in changed.select(store.bucket_of("id", 16)).collect()}
+    after = store.bucket_paths(spark, where, 16)
+    assert {b for b in after if after[b] != before[b]} == touched
+    rows = dict(store.load_buckets(spark, where, schema, 16).collect())
+    assert rows == {i: "old" for i in range(400) if i not in (7, 8)} | {7: "new", 1000: "new"}
+    store.upsert(first.limit(0), first.select("id").union(changed), where, "id", buckets=16)
+    assert store.load_buckets(spark, where, schema, 16).isEmpty()
