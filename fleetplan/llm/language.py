@@ -29,9 +29,7 @@ TRAINING_TEXTS = 5_000
 MAX_ENTRIES = 100_000
 LONGEST = 4
 UNKNOWN = "und"
-# Signs such as a superscript two count as word characters, but are no letters.
-_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _MEMORY = 400_000  # words whose scores a task remembers, before it starts anew
 
 
@@ -54,6 +52,14 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
+def _letters(text: str) -> list[str]:
+    """Runs of letters; signs such as a superscript two count as word characters, but are no letters."""
+    words = _WORD.findall(text)
+    if text.isascii() or all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in "".join([c if c.isalpha() else " " for c in w]).split()]
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
@@ -138,7 +144,7 @@ def language_of(spark: SparkSession, model: LanguageModel):
             scorers.append(_Scorer(shared.value))
         scorer, names, scores = scorers[0], [], []
         for text in texts:
-            words = _WORD.findall((text.as_py() or "").lower())
+            words = _letters((text.as_py() or "").lower())
             name, score = UNKNOWN, 0.0
             if words and shared.value.languages:
                 total = scorer.total(words)
