@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -102,3 +103,15 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert rows == {i: "old" for i in range(400) if i not in (7, 8)} | {7: "new", 1000: "new"}
     store.upsert(first.limit(0), first.select("id").union(changed), where, "id", buckets=16)
     assert store.load_buckets(spark, where, schema, 16).isEmpty()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_every_zone_keeps_a_point(seed):
+    r = np.random.default_rng(seed)
+    points = np.unique(r.integers(0, 12, (int(r.integers(2, 60)), 2)) / 4, axis=0)
+    n, k = r.integers(1, 500, len(points)), int(r.integers(1, len(points) + 1))
+    zone, centres = kmeans.best_zoning(points[:, 0], points[:, 1], n, k, starts=6)
+    assert set(zone) == set(range(k))
+    assert np.allclose([np.average(points[zone == z], axis=0, weights=n[zone == z]) for z in range(k)], centres)
+    d2 = ((points[:, None] - centres) ** 2).sum(2)
+    assert (d2[np.arange(len(points)), zone] <= d2.min(1) + 1e-9).all()
