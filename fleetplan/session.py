@@ -32,6 +32,8 @@ def local_session(app: str = "fleetplan", cores: int = 8, partitions: int = 8) -
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.maxPlanStringLength", "200000")
         .config("spark.driver.memory", "16g")
+        # Python workers import this package, wherever the session was started.
+        .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
