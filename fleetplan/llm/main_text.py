@@ -36,6 +36,30 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 # A new one of these ends an open one in the same list or container.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = set("ul ol dl table".split())
+_PAGE = {"root", "html", "body"}
+_ANYTHING = _PAGE | {"div", "section", "ul", "ol", "dl", "li"}
+
+# What sites name the parts around and inside an article, and words that go
+# with either. The labelled pages at the end are made up from these words.
+AROUND = (
+    "menu nav navbar navigation breadcrumb header masthead banner footer copyright sidebar aside widget ad ads advert advertisement sponsor sponsored promo "
+    "notice cookie consent alert popup modal comment comments reply respond discussion disqus share social related recommended newsletter subscribe signup login search pagination tags hidden"
+).split()
+INSIDE = "content article post entry body story text main section chapter figure quote".split()
+NEUTRAL = "area bar block box bottom container form group inner item items left link links list outer page panel posts right row site slot thread top unit wrap wrapper zone".split()
+_LAYOUT = {*AROUND, *INSIDE, *NEUTRAL}
+
+
+def _name_signs(name: str) -> set[str]:
+    """The layout words of a class, id or role, marked if a word of another kind is among them.
+
+    ``comment-list`` names a part of the page, but ``social-science`` may well name a topic.
+    """
+    parts = [p.lower() for p in _PART.findall(name)]
+    mark = "" if all(p in _LAYOUT for p in parts) else "~"
+    return {p + mark for p in parts if p in _LAYOUT}
+# Added to every count of a sign. Little, as a name that only ever marks one side is strong evidence.
+SMOOTHING = 0.05
 
 
 @dataclass
@@ -48,9 +72,9 @@ class Block:
     linked: int = 0
 
     def signs(self) -> list[str]:
-        """What the block itself shows; a div or section can be anything."""
+        """What the block itself shows; a div, a list or the whole body can be anything."""
         share = "" if not self.chars else "links" if 2 * self.linked > self.chars else "prose" if self.chars >= 80 else "short"
-        return [*([] if self.tag in ("div", "section") else [f"<{self.tag}>"]), *sorted(self.names), *([f"({share})"] if share else [])]
+        return [*([] if self.tag in _ANYTHING else [f"<{self.tag}>"]), *sorted(self.names), *([f"({share})"] if share else [])]
 
 
 @dataclass
@@ -107,7 +131,7 @@ def parse(html: str) -> Page:
                 if open_tag in _HOLDERS or tag not in _ENDS:
                     break
             found = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(token[4])}
-            names = {n.lower() for k in ("class", "id", "role") for n in _PART.findall(found.get(k, ""))}
+            names = {sign for k in ("class", "id", "role") for name in found.get(k, "").split() for sign in _name_signs(name)}
             names |= {"hidden"} if "hidden" in found else set()
             page.blocks.append(Block(stack[-1], tag, frozenset(names), found["data-main"] == "1" if "data-main" in found else None))
             stack.append(len(page.blocks) - 1)
@@ -118,28 +142,33 @@ def parse(html: str) -> Page:
 
 @dataclass
 class TextModel:
-    """Log odds of each sign for content, and the log potentials of ``[parent, child]`` being content."""
+    """Log odds of each sign for content, and the log potentials of ``[parent, child]`` being content.
+
+    There are two sets of potentials: for blocks inside others, and for those straight
+    in the page, which often mixes both kinds.
+    """
 
     signs: dict[str, float]
     pair: np.ndarray
 
     def marginals(self, page: Page) -> list[float]:
         """The probability of content for every block, by one pass up the tree and one down."""
-        blocks, ((same0, up), (down, same1)) = page.blocks, np.exp(self.pair).tolist()
+        blocks, pair = page.blocks, np.exp(self.pair).tolist()
+        pairs = [pair[blocks[b.parent].tag in _PAGE] for b in blocks]
         own = []
         for b in blocks:
             odds = float(np.exp(np.clip(sum(self.signs.get(s, 0.0) for s in b.signs()), -30, 30)))
             own.append((1 / (1 + odds), odds / (1 + odds)))
         belief, message = [list(o) for o in own], [(1.0, 1.0)] * len(blocks)
         for i in range(len(blocks) - 1, 0, -1):
-            b0, b1 = belief[i]
+            (b0, b1), ((same0, up), (down, same1)) = belief[i], pairs[i]
             m0, m1 = same0 * b0 + up * b1, down * b0 + same1 * b1
             message[i] = m0 / (m0 + m1), m1 / (m0 + m1)
             p = belief[blocks[i].parent]
             p0, p1 = p[0] * message[i][0], p[1] * message[i][1]
             p[0], p[1] = p0 / (p0 + p1), p1 / (p0 + p1)
         for i in range(1, len(blocks)):
-            p, m = belief[blocks[i].parent], message[i]
+            p, m, ((same0, up), (down, same1)) = belief[blocks[i].parent], message[i], pairs[i]
             p0, p1 = p[0] / max(m[0], 1e-300), p[1] / max(m[1], 1e-300)  # the parent without this child
             b0, b1 = belief[i][0] * (p0 * same0 + p1 * down), belief[i][1] * (p0 * up + p1 * same1)
             belief[i] = [b0 / (b0 + b1), b1 / (b0 + b1)]
@@ -154,49 +183,54 @@ class TextModel:
 
 def fit_text_model(labelled: list[str]) -> TextModel:
     """Count signs and parent-child pairs over labelled pages; blocks without a label take their parent's."""
-    seen, sizes, pairs = (Counter(), Counter()), [0, 0], np.ones((2, 2))
+    seen, sizes, pairs = (Counter(), Counter()), [0, 0], np.ones((2, 2, 2))
     for html in labelled:
         labels: list[bool] = []
-        for b in parse(html).blocks:
+        blocks = parse(html).blocks
+        for b in blocks:
             labels.append(b.label if b.label is not None else b.parent >= 0 and labels[b.parent])
             if b.parent >= 0:
-                pairs[int(labels[b.parent]), int(labels[-1])] += 1
+                pairs[int(blocks[b.parent].tag in _PAGE), int(labels[b.parent]), int(labels[-1])] += 1
                 seen[labels[-1]].update(set(b.signs()))
                 sizes[labels[-1]] += 1
-    # Little smoothing: a name that only ever marks one side is strong evidence.
-    signs = {s: float(np.log((seen[1][s] + 0.02) / (sizes[1] + 1)) - np.log((seen[0][s] + 0.02) / (sizes[0] + 1))) for s in {*seen[0], *seen[1]}}
-    return TextModel(signs, np.log(pairs / pairs.sum(1, keepdims=True)))
-
-
-# What sites name the parts around and inside an article. The labelled pages
-# below are made up from these words.
-AROUND = (
-    "menu nav navbar navigation breadcrumb header masthead banner footer copyright sidebar aside widget ad ads advert advertisement sponsor sponsored promo "
-    "notice cookie consent alert popup modal comment comments reply respond discussion disqus share social related recommended newsletter subscribe signup login search pagination tags hidden"
-).split()
-INSIDE = "content article post entry body story text main page section chapter figure quote".split()
+    signs = {s: float(np.log((seen[1][s] + SMOOTHING) / (sizes[1] + 1)) - np.log((seen[0][s] + SMOOTHING) / (sizes[0] + 1))) for s in {*seen[0], *seen[1]}}
+    return TextModel(signs, np.log(pairs / pairs.sum(2, keepdims=True)))
 
 
 def labelled_pages() -> list[str]:
-    """Made-up pages in common layouts, four for each name of a part, with the main text marked."""
+    """Made-up pages in common layouts, with the main text marked.
+
+    Every name of a part occurs around and inside articles that have a
+    container of their own or stand straight in the body; mixed with other
+    words it also names sections of the article itself.
+    """
     prose = "<p>" + "Words of a sentence that goes on for a while, as an article's do. " * 3 + "</p>"
-    body = f"<h1>A title</h1>{prose}<h2>A heading</h2>{prose}<ul><li>A point</li><li>{prose}</li></ul><blockquote>{prose}</blockquote><table><tr><td>A cell</td></tr></table><pre>Lines</pre><p>Short.</p>"
-    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>'
-    shells = [("article", ""), ("main", ""), ("div", "content"), ("section", "")]
+    links = "<ul>" + '<li><a href="/a">A link</a></li>' * 12 + "</ul>"
+    body = f'<h1>A title</h1>{prose * 6}<h2>A heading</h2>{prose * 6}<ul><li>A point</li><li>{prose}</li></ul>{links}<p><a href="/b">A link</a></p><blockquote>{prose}</blockquote><table><tr><td>A cell</td></tr></table><pre>Lines</pre><p>Short.</p>'
+    menu = f'<nav data-main="0">{links}</nav>'
+    before = f'<header data-main="0"><h2>Site</h2>{menu}</header>'
+    after = (
+        f'<aside data-main="0"><p>{"More to read. " * 8}</p></aside><form data-main="0"><p>Your name</p><input><button>Send</button><select><option>One</option></select></form>'
+        f'<footer data-main="0"><p>&copy; The site</p>{menu}</footer>'
+    )
+    shells = [("article", ""), ("main", ""), ("div", "content"), ("section", ""), ("", "")]
     pages = []
-    for i, name in enumerate(AROUND * 4):
+    for i, name in enumerate(AROUND * 5):
         tag = ("div", "section", "aside", "div")[i % 4]
         outer, given = shells[i % len(shells)]
         given = given and INSIDE[i % len(INSIDE)]
-        part = f'<{tag} class="{name}"><h3>Other</h3>{prose if i % 3 else "<p>Short.</p>"}<ul><li><a href="/x">A link</a></li></ul></{tag}>'
-        inner = part.replace("<" + tag, f'<{tag} data-main="0"', 1)
-        pages.append(
-            f'<html><body><header><h2>Site</h2>{menu}</header>{part}<{outer} class="{given}" data-main="1">{body}{inner}{prose}</{outer}>'
-            f'<aside><p>{"More to read. " * 8}</p></aside><form><p>Your name</p><input><button>Send</button><select><option>One</option></select></form><footer><p>&copy; The site</p>{menu}</footer></body></html>'
-        )
+        item = "article" if name in ("comment", "reply") else "div"
+        inside = (f"<h3>Other</h3>{prose}", f'<{item} class="{name}">{prose}</{item}>' * 2, '<p>Short.</p><ul><li><a href="/x">A link</a></li></ul>')[i % 3]
+        part = f'<{tag} class="{name}{"" if i % 4 else "-brand"}" data-main="0">{inside}</{tag}>'
+        topic = f'<div class="{name}-topic">{prose}</div>' if i % 2 else ""
+        text = f"{body}{topic}{part}{prose}"
+        if outer:
+            pages.append(f'<html><body><div id="page">{before}{part}<{outer} class="{given}" data-main="1">{text}</{outer}>{after}</div></body></html>')
+        else:
+            pages.append(f'<html data-main="1"><body>{before}{part}{text}{after}</body></html>')
     for name in INSIDE:
-        pages.append(f'<html><body>{menu}<div class="{name}" data-main="1">{body}<div class="{name}"><div>{prose}{prose}</div></div></div><footer>The site</footer></body></html>')
-    return [*pages, f'<div data-main="1">{prose * 3}</div>', f'<html data-main="1"><body>{body}</body></html>']
+        pages.append(f'<html><body>{menu}<div class="{name}" data-main="1">{body}<div class="{name}"><div>{prose}{prose}</div></div></div>{after}</body></html>')
+    return [*pages, f'<div data-main="1">{prose * 3}</div>']
 
 
 def main_text_of(model: TextModel):

@@ -71,6 +71,27 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert isinstance(model.main_text("<div>" * 3000 + "deep"), str)
 
 
+def test_main_text_in_many_layouts():
+    """Made-up pages: P is the article's prose, C prose that is not part of it, L a list of links."""
+    model = main_text.fit_text_model(main_text.labelled_pages())
+    marks = {
+        "P": "<p>A sentence of the article that is long enough to be read as prose, as most of them are.</p>",
+        "C": "<p>I liked this piece a lot, and I would read more of the same if there were any more of it.</p>",
+        "L": "<ul><li><a href=x>Link one</a></li><li><a href=y>Link two</a></li></ul>",
+    }
+    cases = [
+        ("<html><body>{P}{P}</body></html>", "PP"), ('<main><div class="social-science">{P}</div></main>', "P"), ("<article>{P}{L}</article>", "PL"),
+        ('<main><article>{P}{P}</article><section id="comments"><article class="comment">{C}</article></section></main>', "PP"),
+        ("<body><nav>{L}</nav>{P}{P}<footer>{C}</footer></body>", "PP"), ('<body><nav>{L}</nav>{P}{P}<div class="comments">{C}</div></body>', "PP"),
+        ('<body><div id="page"><div class="entry-content">{P}{P}<div class="share-box">{L}</div></div><div class="widget-area">{C}</div></div></body>', "PP"),
+        ('<body><article>{P}<ol class="comments"><li class="comment">{C}</li></ol></article></body>', "P"), ('<article>{P}<div class="cookie-recipe">{P}</div></article>', "PP"),
+        ('<body><div>{P}</div><div class="sidebar">{C}</div></body>', "P"), ("<body><main>{P}<aside>{C}</aside>{P}</main></body>", "PP"),
+    ]
+    lines = {k: main_text.parse(v).lines for k, v in marks.items()}
+    for layout, expected in cases:
+        assert model.main_text(layout.format(**marks)).split("\n") == [line for mark in expected for _, line in lines[mark]], layout
+
+
 def test_text_goes_on_after_icons():
     model = main_text.fit_text_model(main_text.labelled_pages())
     prose = "A sentence of the article that is long enough to be read as prose, as most of them are."
