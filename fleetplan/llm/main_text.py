@@ -59,7 +59,7 @@ def _name_signs(name: str) -> set[str]:
     mark = "" if all(p in _LAYOUT for p in parts) else "~"
     return {p + mark for p in parts if p in _LAYOUT}
 # Added to every count of a sign. Little, as a name that only ever marks one side is strong evidence.
-SMOOTHING = 0.05
+SMOOTHING = 0.01
 
 
 @dataclass
@@ -206,7 +206,7 @@ def labelled_pages() -> list[str]:
     """
     prose = "<p>" + "Words of a sentence that goes on for a while, as an article's do. " * 3 + "</p>"
     links = "<ul>" + '<li><a href="/a">A link</a></li>' * 12 + "</ul>"
-    body = f'<h1>A title</h1>{prose * 6}<h2>A heading</h2>{prose * 6}<ul><li>A point</li><li>{prose}</li></ul>{links}<p><a href="/b">A link</a></p><blockquote>{prose}</blockquote><table><tr><td>A cell</td></tr></table><pre>Lines</pre><p>Short.</p>'
+    body = f'<h1>A title</h1>{prose * 3}<h2>A heading</h2>{prose * 3}<ul><li>A point</li><li>{prose}</li></ul>{links}<p><a href="/b">A link</a></p><blockquote>{prose}</blockquote><table><tr><td>A cell</td></tr></table><pre>Lines</pre><p>Short.</p>'
     menu = f'<nav data-main="0">{links}</nav>'
     before = f'<header data-main="0"><h2>Site</h2>{menu}</header>'
     after = (
@@ -219,11 +219,12 @@ def labelled_pages() -> list[str]:
         tag = ("div", "section", "aside", "div")[i % 4]
         outer, given = shells[i % len(shells)]
         given = given and INSIDE[i % len(INSIDE)]
-        item = "article" if name in ("comment", "reply") else "div"
+        item = "article" if name == "comment" else "div"
         inside = (f"<h3>Other</h3>{prose}", f'<{item} class="{name}">{prose}</{item}>' * 2, '<p>Short.</p><ul><li><a href="/x">A link</a></li></ul>')[i % 3]
         part = f'<{tag} class="{name}{"" if i % 4 else "-brand"}" data-main="0">{inside}</{tag}>'
         topic = f'<div class="{name}-topic">{prose}</div>' if i % 2 else ""
-        text = f"{body}{topic}{part}{prose}"
+        title = "" if i % 3 else "<header><h1>A title</h1></header>"
+        text = f"{title}{body}{topic}{part}{prose}"
         if outer:
             pages.append(f'<html><body><div id="page">{before}{part}<{outer} class="{given}" data-main="1">{text}</{outer}>{after}</div></body></html>')
         else:

@@ -85,7 +85,7 @@ def test_main_text_in_many_layouts():
         ("<body><nav>{L}</nav>{P}{P}<footer>{C}</footer></body>", "PP"), ('<body><nav>{L}</nav>{P}{P}<div class="comments">{C}</div></body>', "PP"),
         ('<body><div id="page"><div class="entry-content">{P}{P}<div class="share-box">{L}</div></div><div class="widget-area">{C}</div></div></body>', "PP"),
         ('<body><article>{P}<ol class="comments"><li class="comment">{C}</li></ol></article></body>', "P"), ('<article>{P}<div class="cookie-recipe">{P}</div></article>', "PP"),
-        ('<body><div>{P}</div><div class="sidebar">{C}</div></body>', "P"), ("<body><main>{P}<aside>{C}</aside>{P}</main></body>", "PP"),
+        ("<body><article><header>{P}</header>{P}</article></body>", "PP"), ('<body><div>{P}</div><div class="sidebar">{C}</div></body>', "P"), ("<body><main>{P}<aside>{C}</aside>{P}</main></body>", "PP"),
     ]
     lines = {k: main_text.parse(v).lines for k, v in marks.items()}
     for layout, expected in cases:
