@@ -17,6 +17,7 @@ functions, row by row and without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,6 +61,8 @@ PLAIN_NUMBERS = [
     for i in range(40)
     for text in (f"on 20{i % 30:02}-0{i % 9 + 1}-{i % 18 + 10} {i % 14 + 10}:30", f"am {i % 18 + 10}.0{i % 9 + 1}.20{i % 30:02} 1{i % 9}", f"sum {i + 1}.{i + 200}.{i + 300}.{i + 400}", f"id {73_914_287_651 * (i + 1)}", f"ratio {i}.{918_273_645 + i}", f"from {1950 + i}-{1960 + i} {1970 + i}")
 ]
+# At least 1,024 characters, up to one that is in no match: a rare sign, or a space between two letters.
+_PIECE = r"(?s).{1024,}?(?:[^\w.%+@()\[\]\x20/-]|(?<=[A-Za-z])\x20(?=[A-Za-z])|\z)|.+"
 _SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -97,37 +100,71 @@ def _valid(kind: str, span: Column) -> Column:
     return F.length(_digits(value)).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def _with_candidates(documents: DataFrame) -> DataFrame:
-    """Add ``_strict``, the confirmed spans by kind, and ``_wide``, the proposals with their features."""
-    text = F.coalesce("text", F.lit(""))
-    found = documents.withColumns({f"_{k}": _matches(text, p, needs) for k, (p, needs) in STRICT.items()})
-    found = found.withColumns({"_mails": _matches(text, _WIDE_EMAIL), "_numbers": _matches(text, _WIDE_NUMBER)})
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def of_kind(kind, spans):
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind_no"), s["value"].alias("value")))
 
-    strict = F.concat(*(of_kind(k, F.filter(f"_{k}", partial(_valid, k))) for k in KINDS))
-    found = found.withColumn("_strict", strict).withColumn("_wide", F.concat(*(of_kind(k, F.col("_mails" if k == "email" else "_numbers")) for k in KINDS)))
+def _pieces(text: Column) -> Column:
+    """The text cut where no pattern can match across: ``at``, ``text`` and the end of the ``lead`` before it.
+
+    Work on the matches of one piece grows with their number squared, so it has to be bounded.
+    """
+    cut = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+    def add(so_far, piece):
+        one = F.struct(so_far["at"].alias("at"), piece.alias("text"), so_far["lead"].alias("lead"))
+        return F.struct((so_far["at"] + F.length(piece)).alias("at"), F.right(piece, F.lit(24)).alias("lead"), F.array_append(so_far["found"], one).alias("found"))
+
+    none = F.array().cast("array<struct<at: int, text: string, lead: string>>")
+    return F.aggregate(cut, F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), none.alias("found")), add, lambda done: done["found"])
+
+
+def _candidates(piece: Column) -> Column:
+    """``strict``, the confirmed spans of a piece by kind, and ``wide``, the proposals with their features."""
+    text = piece["text"]
+
+    def before(s):
+        near = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
+        return F.right(F.concat(piece["lead"], near), F.lit(24))
+
+    def of_kind(kind, spans):
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind_no"), s["value"].alias("value"), before(s).alias("before")))
 
-    def features(s):
+    def features(strict, s):
         value, kind = s["value"], s["kind_no"]
-        before = F.lower(F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))))
-        hinted = F.coalesce(*(F.when(kind == i, before.rlike(_HINTS[k])) for i, k in enumerate(KINDS)))
+        hinted = F.coalesce(*(F.when(kind == i, F.lower(s["before"]).rlike(_HINTS[k])) for i, k in enumerate(KINDS)))
         runs = F.filter(F.split(value, "[^0-9]+"), lambda r: r != "")
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind_no"),
             F.length(_digits(value)).alias("digits"), F.length(F.regexp_replace(value, r"[\w]", "")).alias("signs"), F.size(runs).alias("groups"),
             F.coalesce(F.array_max(F.transform(runs, F.length)), F.lit(0)).alias("longest"), value.startswith("+").cast("int").alias("plus"),
             (F.length(value) - F.length(F.replace(value, F.lit("."), F.lit("")))).alias("dots"), hinted.cast("int").alias("hinted"),
-            F.substring(text, s["start"], F.lit(1)).rlike(r"\w").cast("int").alias("glued"),
+            F.right(s["before"], F.lit(1)).rlike(r"\w").cast("int").alias("glued"),
             value.rlike(r"\A(?:0[1-9]|\()").cast("int").alias("trunk"), value.rlike(_FIGURE).cast("int").alias("figure"),
             F.when((kind == KINDS.index("card")) & _valid("card", s), 1).otherwise(0).alias("luhn"),
             value.rlike(r"(?i)[(\[](?:at|dot)[)\]]").alias("spelled_out"),
-            F.exists("_strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & (b["kind_no"] == kind)).alias("confirmed"),
-            F.exists("_strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("taken"),
+            F.exists(strict, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]) & (b["kind_no"] == kind)).alias("confirmed"),
+            F.exists(strict, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("taken"),
         )
 
-    return found.withColumn("_wide", F.transform("_wide", features)).drop("_mails", "_numbers", *(f"_{k}" for k in KINDS))
+    strict = F.concat(*(of_kind(k, F.filter(_matches(text, p, needs), partial(_valid, k))) for k, (p, needs) in STRICT.items()))
+    numbers = _let(_matches(text, _WIDE_NUMBER), lambda found: F.concat(*(of_kind(k, found) for k in KINDS[1:])))
+    wide = F.concat(of_kind("email", _matches(text, _WIDE_EMAIL)), numbers)
+    return _let(strict, lambda sure: F.struct(sure.alias("strict"), F.transform(wide, partial(features, sure)).alias("wide")))
+
+
+def _with_candidates(documents: DataFrame) -> DataFrame:
+    """Add ``_strict`` and ``_wide``, the candidates of all pieces, with offsets in the whole text."""
+    found = F.transform(_pieces(F.coalesce("text", F.lit(""))), lambda p: F.struct(p["at"].alias("at"), _candidates(p).alias("found")))
+
+    def shifted(name):
+        def move(p, s):
+            return s.withField("start", s["start"] + p["at"]).withField("end", s["end"] + p["at"])
+
+        return F.flatten(F.transform("_found", lambda p: F.transform(p["found"][name], partial(move, p))))
+
+    return documents.withColumn("_found", found).withColumns({"_strict": shifted("strict"), "_wide": shifted("wide")}).drop("_found")
 
 
 @dataclass
@@ -159,11 +196,8 @@ def fit_spans(documents: DataFrame, max_texts: int = TRAINING_TEXTS, max_spans:
     def proposals(found, *more):
         return found.select("doc_id", F.explode("_wide").alias("s"), *more)
 
-    def before(s):
-        return F.substring(F.col("text"), F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
-
     found = _with_candidates(drawn(documents.select("doc_id", "text"), "doc_id", max_texts))
-    sure = F.transform("_strict", lambda s: F.struct(s["start"].alias("at"), s["kind_no"].alias("kind"), s["value"].alias("value"), before(s).alias("before")))
+    sure = F.transform("_strict", lambda s: F.struct(s["start"].alias("at"), s["kind_no"].alias("kind"), s["value"].alias("value"), s["before"].alias("before")))
     found = saved(found.select("doc_id", "_wide", sure.alias("sure")))
     loose = found.select("doc_id", F.explode("sure").alias("c")).select("doc_id", "c.*")
     loose = loose.withColumn("value", _loosened(F.col("kind"), F.col("value"), F.pmod(F.xxhash64("doc_id", "at"), F.lit(6)))).where("value is not null")
@@ -188,6 +222,22 @@ def fit_spans(documents: DataFrame, max_texts: int = TRAINING_TEXTS, max_spans:
     return SpanModel(trees, thresholds)
 
 
+def _judged(documents: DataFrame, model: SpanModel) -> DataFrame:
+    """Add ``_parts``: the pieces of ``text`` with their ``strict`` spans and all ``spans``, by start and then kind."""
+    limits = " ".join(f"WHEN {i} THEN {t - 1e-6!r}D" for i, t in enumerate(model.thresholds) if np.isfinite(t))
+    chosen = "cast(array() as array<struct<start: int, end: int, kind_no: int, score: double>>)"
+    if limits:
+        scored = f"transform(filter(p.found.wide, c -> not c.taken), c -> struct(c.start, c.end, c.kind_no, {score_sql(model.trees, 'c')} as score))"
+        chosen = f"filter({scored}, c -> c.score >= CASE c.kind_no {limits} END)"
+    beaten = "exists(more, d -> d.start < c.end and c.start < d.end and (d.score > c.score or d.score = c.score and struct(d.start, d.kind_no) < struct(c.start, c.kind_no)))"
+    plain = "c -> struct(c.start, c.end, c.kind_no)"
+    order = "(a, b) -> CASE WHEN struct(a.start, a.kind_no) < struct(b.start, b.kind_no) THEN -1 WHEN struct(a.start, a.kind_no) > struct(b.start, b.kind_no) THEN 1 ELSE 0 END"
+    strict = f"transform(p.found.strict, {plain})"
+    added = f"transform(array({chosen}), more -> transform(filter(more, c -> not {beaten}), {plain}))[0]"
+    found = documents.withColumn("_parts", F.transform(_pieces(F.coalesce("text", F.lit(""))), lambda p: F.struct(p["at"].alias("at"), p["text"].alias("text"), _candidates(p).alias("found"))))
+    return found.withColumn("_parts", F.expr(f"transform(_parts, p -> struct(p.at, p.text, array_sort({strict}, {order}) as strict, array_sort(concat({strict}, {added}), {order}) as spans))"))
+
+
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """``documents`` with ``strict`` and ``spans``: arrays of ``start, end, kind_no``, by start and then kind.
 
@@ -196,18 +246,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     proposals above their threshold those that touch no strict match, the
     likeliest where they overlap. A null or empty text has none.
     """
-    found = _with_candidates(documents)
-    limits = " ".join(f"WHEN {i} THEN {t - 1e-6!r}D" for i, t in enumerate(model.thresholds) if np.isfinite(t))
-    chosen = "cast(array() as array<struct<start: int, end: int, kind_no: int, score: double>>)"
-    if limits:
-        scored = f"transform(filter(_wide, c -> not c.taken), c -> struct(c.start, c.end, c.kind_no, {score_sql(model.trees, 'c')} as score))"
-        chosen = f"filter({scored}, c -> c.score >= CASE c.kind_no {limits} END)"
-    found = found.withColumn("_more", F.expr(chosen))
-    beaten = "exists(_more, d -> d.start < c.end and c.start < d.end and (d.score > c.score or d.score = c.score and struct(d.start, d.kind_no) < struct(c.start, c.kind_no)))"
-    plain = "c -> struct(c.start, c.end, c.kind_no)"
-    order = "(a, b) -> CASE WHEN struct(a.start, a.kind_no) < struct(b.start, b.kind_no) THEN -1 WHEN struct(a.start, a.kind_no) > struct(b.start, b.kind_no) THEN 1 ELSE 0 END"
-    found = found.withColumn("strict", F.expr(f"array_sort(transform(_strict, {plain}), {order})"))
-    return found.withColumn("spans", F.expr(f"array_sort(concat(strict, transform(filter(_more, c -> not {beaten}), {plain})), {order})")).drop("_strict", "_wide", "_more")
+    whole = "flatten(transform(_parts, p -> transform(p.{0}, s -> struct(s.start + p.at as start, s.end + p.at as end, s.kind_no))))"
+    return _judged(documents, model).withColumns({name: F.expr(whole.format(name)) for name in ("strict", "spans")}).drop("_parts")
 
 
 def spelled(spans: str) -> Column:
@@ -222,18 +262,22 @@ def redacted(documents: DataFrame, model: SpanModel) -> DataFrame:
     A span that overlaps the one before it adds its own mark for its rest. All
     other columns are kept as they are.
     """
-    found = find_personal_data(documents.select(F.struct("*").alias("row"), "text"), model)
+    found = _judged(documents.select(F.struct("*").alias("row"), "text"), model)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    reach = F.aggregate("spans", F.array(F.lit(0)), lambda a, s: F.array_append(a, F.greatest(F.element_at(a, -1), s["end"])))
-    found = found.withColumn("_reach", reach)
 
-    def piece(s, i):
-        before = F.get("_reach", i)
-        gap = F.substring("text", before + 1, F.greatest(s["start"] - before, F.lit(0)))
-        return F.concat(gap, F.when(s["end"] > before, F.get(names, s["kind_no"])).otherwise(""))
+    def add(so_far, s):
+        gap = F.substring(so_far["text"], so_far["reach"] + 1, F.greatest(s["start"] - so_far["reach"], F.lit(0)))
+        mark = F.when(s["end"] > so_far["reach"], F.get(names, s["kind_no"])).otherwise("")
+        return F.struct(so_far["text"].alias("text"), F.greatest(so_far["reach"], s["end"]).alias("reach"), F.array_append(so_far["out"], F.concat(gap, mark)).alias("out"))
+
+    def rest(done):
+        return F.concat(F.array_join(done["out"], ""), F.substring(done["text"], done["reach"] + 1, F.length(done["text"])))
+
+    def marked(p):
+        start = F.struct(p["text"].alias("text"), F.lit(0).alias("reach"), F.array().cast("array<string>").alias("out"))
+        return F.when(F.size(p["spans"]) > 0, F.aggregate(p["spans"], start, add, rest)).otherwise(p["text"])
 
-    rest = F.substring("text", F.element_at("_reach", -1) + 1, F.length("text"))
-    text = F.when(F.size("spans") > 0, F.concat(F.array_join(F.transform("spans", piece), ""), rest)).otherwise(F.col("text"))
+    text = F.when(F.col("text").isNotNull(), F.array_join(F.transform("_parts", marked), ""))
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

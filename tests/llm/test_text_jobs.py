@@ -191,6 +191,22 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.redacted(docs, model).first()["text"] == "mail é [EMAIL], or x@y"
 
 
+def test_personal_data_in_a_long_text(spark):
+    """A made-up log of several pieces: every address is found at its place, and nothing else changes."""
+    lines = [f"é host 10.{i % 250}.{i // 250}.7 and a{i}@example.org" for i in range(8000)]
+    text, at, expected = "\n".join(lines), 0, []
+    for line in lines:
+        ip, mail = line.split()[2], line.split()[4]
+        expected += [(at + line.index(ip), at + line.index(ip) + len(ip), 1), (at + line.index(mail), at + len(line), 0)]
+        at += len(line) + 1
+    model = personal_data.SpanModel([], [float("inf")] * 4)
+    rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(rows, model).collect()}
+    assert found == {1: expected, 2: [], 3: []}
+    texts = {r["doc_id"]: r["text"] for r in personal_data.redacted(rows, model).collect()}
+    assert texts == {1: "\n".join(["é host [IP] and [EMAIL]"] * 8000), 2: None, 3: ""}
+
+
 def test_looser_forms_are_found_and_plain_numbers_left(spark):
     # Made-up numbers and addresses.
     pick = random.Random(3)
