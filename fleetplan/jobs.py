@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.operators import costing, geocoding, loading, master as master_ops, profiles, quality, reports, routing, stop_order, vehicle_need, zoning
+from fleetplan.operators.cheapest_fleet import cheapest_fleet as find_cheapest_fleet
 from fleetplan.plans.balanced import plan_balanced
 from fleetplan.plans.dispatch import DispatchResult, dispatch, fleet_zones
 from fleetplan.schemas import MASTER_SCHEMA
@@ -369,6 +370,12 @@ def cost_to_serve(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cost_to_serve(r.loads, r.admissions, b.delivery_orders, b.plans)
 
 
+def cheapest_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest mix of vehicle classes that could carry each plan, as a price floor for its fleet."""
+    b = book(spark, folder)
+    return find_cheapest_fleet(master_ops.build_master(b), b.plans, b.vehicle_types)
+
+
 def depot_vehicle_need(spark: SparkSession, folder: str) -> DataFrame:
     """Every route as a trip of a real vehicle, and how many of each class a depot must own for all of them."""
     b, r = sector_dispatch(spark, folder)

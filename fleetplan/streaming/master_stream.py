@@ -35,7 +35,7 @@ ORDER_COLS = [f.name for f in TABLE_SCHEMAS["delivery_orders"].fields]
 LINE_COLS = [f.name for f in TABLE_SCHEMAS["order_lines"].fields]
 
 
-def _arrivals(spark: SparkSession, orders_landing: str, lines_landing: str, files_per_batch: int) -> DataFrame:
+def arrivals(spark: SparkSession, orders_landing: str, lines_landing: str, files_per_batch: int) -> DataFrame:
     orders = (
         spark.readStream.schema(TABLE_SCHEMAS["delivery_orders"]).option("maxFilesPerTrigger", files_per_batch)
         .parquet(orders_landing)
@@ -123,7 +123,7 @@ def run_master_stream(spark: SparkSession, orders_landing: str, lines_landing: s
             refresh_plans(spark, rebuilt, lookups, work)
 
     q = (
-        _arrivals(spark, orders_landing, lines_landing, files_per_batch)
+        arrivals(spark, orders_landing, lines_landing, files_per_batch)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
