@@ -92,3 +92,12 @@ def test_the_plan_covers_every_order_once(spark, odd):
     routes = served.groupBy("plan_id", "route_id").agg(F.count("*").alias("n"), F.avg("lat").alias("lat"), F.first("centre_lat").alias("centre"))
     assert routes.where("n > 20 or abs(lat - centre) > 1e-9").isEmpty() and not routes.isEmpty()
     assert set(r[0] for r in got.where("route_id is null").select("outcome").distinct().collect()) <= {"no_plan", "unlocated", "no_vehicle", "rejected_stops", "rejected_weight"}
+
+
+def test_only_addresses_that_share_several_rare_pieces_are_compared(spark):
+    # Each number's first three digits are in ten texts, whose names differ.
+    names = ["".join(random.Random(i).choices("abcdefghij", k=8)) for i in range(200)]
+    left, right = ([(f"{names[i + k]} {100 + i % 10}{k}{i:02d}",) for i in range(100)] for k in (0, 100))
+    compared = geocoding.likely_pairs(spark.createDataFrame(left, "text string"), spark.createDataFrame([*right, (left[0][0] + "x",)], "text string"))
+    assert (left[0][0], left[0][0] + "x") in {tuple(r) for r in compared.collect()}
+    assert compared.count() < 20
