@@ -3,7 +3,8 @@
 import pytest
 
 from fleetplan import jobs
-from fleetplan.operators import master_sql, profiles_sql
+from fleetplan.operators import master_sql, profiles_sql, quality
+from fleetplan.sources.book import read_parquet_book
 from oracle import compare
 
 CASES = [
@@ -36,3 +37,13 @@ def test_matches_reference_on_odd_rows(spark, odd, name, sql, key):
 @pytest.mark.parametrize("name,sql,key", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_matches_reference_on_tiny(spark, tiny, name, sql, key):
     assert compare(getattr(jobs, name)(spark, tiny), tiny, sql, key) == []
+
+
+def test_lines_are_shuffled_once_to_find_bad_ones(spark, tiny):
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.classify_lines(read_parquet_book(spark, tiny))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+    assert plan.count("Exchange hashpartitioning") == 3  # the lines, the orders and the products, once each
