@@ -35,16 +35,24 @@ ORDER_COLS = [f.name for f in TABLE_SCHEMAS["delivery_orders"].fields]
 LINE_COLS = [f.name for f in TABLE_SCHEMAS["order_lines"].fields]
 
 
-def arrivals(spark: SparkSession, orders_landing: str, lines_landing: str, files_per_batch: int) -> DataFrame:
+def landed(spark: SparkSession, table: str, landing: str, files_per_batch: int | None) -> DataFrame:
+    """The files of ``table`` as a stream; a micro-batch takes all that are new, unless ``files_per_batch`` limits it.
+
+    A micro-batch has a cost of its own, so their number should follow the
+    arrivals and not the number of files that these were written in.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
+
+
+def arrivals(spark: SparkSession, orders_landing: str, lines_landing: str, files_per_batch: int | None) -> DataFrame:
     orders = (
-        spark.readStream.schema(TABLE_SCHEMAS["delivery_orders"]).option("maxFilesPerTrigger", files_per_batch)
-        .parquet(orders_landing)
+        landed(spark, "delivery_orders", orders_landing, files_per_batch)
         .select(F.lit("order").alias("kind"), F.struct(*ORDER_COLS).alias("o"),
                 F.lit(None).cast(TABLE_SCHEMAS["order_lines"]).alias("l"))
     )
     lines = (
-        spark.readStream.schema(TABLE_SCHEMAS["order_lines"]).option("maxFilesPerTrigger", files_per_batch)
-        .parquet(lines_landing)
+        landed(spark, "order_lines", lines_landing, files_per_batch)
         .select(F.lit("line").alias("kind"), F.lit(None).cast(TABLE_SCHEMAS["delivery_orders"]).alias("o"),
                 F.struct(*LINE_COLS).alias("l"))
     )
@@ -109,7 +117,7 @@ def refresh_plans(spark: SparkSession, rebuilt: DataFrame, lookups: OrderBook, w
 
 
 def run_master_stream(spark: SparkSession, orders_landing: str, lines_landing: str, lookups: OrderBook, work: str,
-                      checkpoint: str, replan: bool = False, files_per_batch: int = 1) -> None:
+                      checkpoint: str, replan: bool = False, files_per_batch: int | None = None) -> None:
     """Process every order and line file now in the landing folders, then stop.
 
     ``lookups`` supplies products, destinations and province coordinates (and,

@@ -25,7 +25,7 @@ from fleetplan.streaming.master_stream import arrivals
 LINE_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("first_line_at", T.TimestampNTZType())])
 
 
-def run_line_watch(spark: SparkSession, orders_landing: str, lines_landing: str, state: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_line_watch(spark: SparkSession, orders_landing: str, lines_landing: str, state: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Take in every order and line file now in the landing folders, then stop; resumes from ``checkpoint``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
