@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetplan.schemas import TABLE_SCHEMAS
 from fleetplan.sources import store
+from fleetplan.streaming import master_stream
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("plan_id", T.LongType()), T.StructField("order_day", T.DateType()),
@@ -36,13 +36,12 @@ def partial_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_intake(spark: SparkSession, landing: str, orders: DataFrame, state: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
-    """Process every line file now in ``landing`` and stop; resumes from ``checkpoint``."""
-    stream = (
-        spark.readStream.schema(TABLE_SCHEMAS["order_lines"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+               files_per_batch: int | None = None) -> None:
+    """Process every line file now in ``landing`` and stop; resumes from ``checkpoint``.
+
+    All of them are one micro-batch, or as many as ``files_per_batch`` asks for.
+    """
+    stream = master_stream.landed(spark, "order_lines", landing, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.save_batch(partial_counts(batch, orders), state, batch_id)

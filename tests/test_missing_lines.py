@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 
 from fleetplan.schemas import TABLE_SCHEMAS
+from fleetplan.sources.store import batch_paths
+from fleetplan.streaming.intake import intake_counts, run_intake
 from fleetplan.streaming.missing_lines import missing_lines, run_line_watch
 
 LEAVES = datetime(2026, 1, 5, 8)
@@ -34,3 +36,12 @@ def test_each_order_is_reported_once_also_after_a_restart(spark, tmp_path):
     land("order_lines", "b", [line(3, 3, 1), line(4, 6, 20)])
     assert watch() == [[2, 3], [2, 3]]
     assert watch() == [[2, 3], [2, 3]]
+
+
+def test_files_that_arrive_together_are_one_batch(spark, tmp_path):
+    rows = [(i, i, 1, 1, LEAVES) for i in range(40)]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["order_lines"]).repartition(4).write.parquet(f"{tmp_path}/lines")
+    orders = spark.createDataFrame([(i, 1, LEAVES) for i in range(40)], "order_id long, plan_id long, order_date timestamp_ntz")
+    run_intake(spark, f"{tmp_path}/lines/*.parquet", orders, f"{tmp_path}/intake", f"{tmp_path}/intake-checkpoint")
+    assert len(batch_paths(spark, f"{tmp_path}/intake")) == 1
+    assert [tuple(r)[2:] for r in intake_counts(spark, f"{tmp_path}/intake").collect()] == [(40, 40, 40)]
