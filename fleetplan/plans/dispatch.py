@@ -51,7 +51,7 @@ class DispatchResult:
 
     def release(self) -> None:
         """Free the cached tables, once what was wanted of the plan is saved."""
-        for table in (self.sequence, self.stops, self.admissions, self.ranked, self.matches, self.vehicles):
+        for table in (self.outcomes, self.sequence, self.stops, self.admissions, self.ranked, self.matches, self.vehicles):
             table.unpersist()
 
     def final_outcomes(self) -> DataFrame:
@@ -98,7 +98,8 @@ def dispatch(book: OrderBook, master: DataFrame, zoned: DataFrame, fleets: DataF
     sequence = routing.sequence_stops(stops).persist(StorageLevel.MEMORY_AND_DISK)
     backlog = routing.time_backlog(stops, sequence)
     loads = reports.route_loads(admissions, master, matches, book.plans, vt)
-    outcomes = reports.order_outcomes(master, book.plans, zoned, matches, admissions)
+    # Saved plans and final outcomes read this one several times.
+    outcomes = reports.order_outcomes(master, book.plans, zoned, matches, admissions).persist(StorageLevel.MEMORY_AND_DISK)
     classes = reports.route_classes(matches, vt)
     return DispatchResult(
         master=master, zoned=zoned, profile=profile, vehicles=vehicles, ranked_zones=ranked_zones,
