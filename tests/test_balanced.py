@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetplan import jobs
 from fleetplan.operators import geocoding
-from fleetplan.operators.balanced import balance
+from fleetplan.operators.balanced import _Zones, balance
 
 
 def likeness(a, b):
@@ -84,6 +84,19 @@ def test_a_crowded_point_is_shared_by_two_vehicles():
     assert (zone >= 0).all() and max(np.bincount(zone)) <= 20
 
 
+def test_only_orders_that_can_change_are_tried(monkeypatch):
+    tried, change = [], _Zones._change
+
+    def counted(zones, i):
+        tried.append(change(zones, i))
+        return tried[-1]
+
+    monkeypatch.setattr(_Zones, "_change", counted)
+    r = np.random.default_rng(5)
+    balance(r.random((150, 2)), r.choice([5.0, 60.0, 300.0], 150), np.full(12, 1500.0))
+    assert 0 < tried.count(False) <= tried.count(True)
+
+
 def test_the_plan_covers_every_order_once(spark, odd):
     got = jobs.plan_balanced_zones(spark, odd)
     master = jobs.master_of(jobs.book(spark, odd))
