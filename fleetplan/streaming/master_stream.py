@@ -112,7 +112,6 @@ def refresh_plans(spark: SparkSession, rebuilt: DataFrame, lookups: OrderBook, w
     zoned = sector_zones(m, lookups.plans)
     planned = dispatch(lookups, m, zoned)
     outcomes = cut_lineage(planned.final_outcomes())
-    planned.release()
     store.upsert(outcomes, plans, f"{work}/plan_outcomes", "plan_id")
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetplan import jobs
 from fleetplan.plans.backlog import UNSERVED, roll_forward
+from fleetplan.plans.dispatch import dispatch, fleet_zones
 from fleetplan.schemas import MASTER_SCHEMA
+from fleetplan.session import cut_lineage
 from fleetplan.sources.book import OrderBook
 
 START = datetime(2026, 1, 5)
+MOST_JOBS = 70
 
 
 def order(i, plan, kg, days=30, lat=40.5):
@@ -61,6 +64,15 @@ def test_laws_on_a_given_book(spark, tiny):
         assert all(r["outcome"] in UNSERVED for r in held[:-1])
 
 
+def test_planning_a_day_takes_few_spark_jobs(spark, tiny):
+    book = jobs.book(spark, tiny)
+    master = cut_lineage(jobs.master_of(book))
+    spark.sparkContext.setJobGroup("one day", "the plans of one day")
+    dispatch(book, master, fleet_zones(master, book)).final_outcomes().collect()
+    spark.sparkContext.setJobGroup("later", "everything else")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one day")) <= MOST_JOBS
+
+
 def test_plans_without_vehicles_have_no_zones(spark, odd):
     got = jobs.plan_with_fleet(spark, odd)
     assert got.count() == jobs.master_of(jobs.book(spark, odd)).count()
