@@ -75,13 +75,11 @@ def sequence_stops(stops: DataFrame, rules: ClockRules = ClockRules(), radius: f
                        "element_at(s, j).lat", "element_at(s, j).lon", radius)
     t = _minutes_sql("c.km", "speed")
     svc, lim, rest = rules.service_min, rules.driving_limit_min, rules.rest_min
-    cand = f"""filter(
-        transform(
-          transform(sequence(1, size(s)), j -> named_struct('j', j, 'km', {km})),
+    cand = f"""transform(
+          transform(filter(sequence(1, size(s)), j -> NOT array_contains(st.seen, j)), j -> named_struct('j', j, 'km', {km})),
           c -> named_struct('kmr', round(c.km, 9), 'j', c.j, 'km', c.km,
                             'drv', st.driving + {t},
-                            't', {t})),
-        c -> NOT array_contains(st.seen, c.j))"""
+                            't', {t}))"""
     timed = f"""transform({cand}, c -> named_struct('kmr', c.kmr, 'j', c.j, 'km', c.km,
                  'drv', CASE WHEN c.drv > {lim}D THEN c.t ELSE c.drv END,
                  'el', st.elapsed + c.t + {svc}D + CASE WHEN c.drv > {lim}D THEN {rest}D ELSE 0.0D END))"""
@@ -99,19 +97,14 @@ def sequence_stops(stops: DataFrame, rules: ClockRules = ClockRules(), radius: f
                           'done', false) END), 1) END"""
     fold = F.expr(f"aggregate(array_repeat(0, size(s) - 1), {init}, {step})")
     routed = per_route.select("plan_id", "route_id", "s", fold.alias("f"))
-    visits = routed.select(
-        "plan_id", "route_id", "s", F.posexplode("f.path").alias("stop_seq", "p")
-    ).select(
+    entries = """concat(transform(f.path, p -> named_struct('j', p.j, 'km', p.km, 'el', p.el, 'back', false)),
+        array(named_struct('j', 1, 'km', CAST(NULL AS double), 'el', CAST(NULL AS double), 'back', true)))"""
+    visits = routed.select("plan_id", "route_id", "s", F.posexplode(F.expr(entries)).alias("stop_seq", "p"))
+    return visits.select(
         "plan_id", "route_id", F.col("stop_seq").cast("int").alias("stop_seq"),
-        F.expr("element_at(s, p.j).order_id").alias("order_id"), F.lit(False).alias("is_return"),
+        F.expr("element_at(s, p.j).order_id").alias("order_id"), F.col("p.back").alias("is_return"),
         F.col("p.km").alias("km_from_prev"), F.col("p.el").alias("elapsed_min"),
     )
-    returns = routed.select(
-        "plan_id", "route_id", F.size("f.path").cast("int").alias("stop_seq"),
-        F.expr("element_at(s, 1).order_id").alias("order_id"), F.lit(True).alias("is_return"),
-        F.lit(None).cast("double").alias("km_from_prev"), F.lit(None).cast("double").alias("elapsed_min"),
-    )
-    return visits.unionByName(returns)
 
 
 def stop_timeline(stops: DataFrame, rules: ClockRules = ClockRules(), radius: float = LEG_RADIUS_KM,

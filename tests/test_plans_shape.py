@@ -52,3 +52,11 @@ def test_book_checks_only_merge_partial_counts_in_one_partition(spark, tiny):
     # Global counts end in one partition that receives one partial count per task.
     plan = _plan(jobs.order_book_quality(spark, tiny))
     assert "EvalPython" not in plan and "Window" not in plan
+
+
+def test_each_route_is_sequenced_once(spark, tiny):
+    from fleetplan.operators import routing
+
+    stops = jobs.sector_dispatch(spark, tiny)[1].stops
+    plan = routing.sequence_stops(stops)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(array_repeat") == 1
