@@ -43,7 +43,7 @@ def sweep_zones(book: OrderBook, master: DataFrame, width: int = SWEEP_WIDTH, n_
     bounds = profiles.min_vehicles(master, book.vehicle_types)
     points = kmeans.distinct_points(master)
     cands = kmeans.sweep_candidates(bounds, points, width)
-    return kmeans.kmeans_candidates(master, cands, n_init=n_init)
+    return kmeans.kmeans_candidates(master, cands, n_init=n_init, points=points)
 
 
 def kmeans_zones(book: OrderBook, master: DataFrame, n_init: int = kmeans.STARTS) -> DataFrame:

@@ -115,3 +115,11 @@ def test_every_zone_keeps_a_point(seed):
     assert np.allclose([np.average(points[zone == z], axis=0, weights=n[zone == z]) for z in range(k)], centres)
     d2 = ((points[:, None] - centres) ** 2).sum(2)
     assert (d2[np.arange(len(points)), zone] <= d2.min(1) + 1e-9).all()
+
+
+def test_the_sweep_finds_delivery_points_once(spark, tiny, monkeypatch):
+    calls, find = [], kmeans.distinct_points
+    monkeypatch.setattr(kmeans, "distinct_points", lambda master: calls.append(1) or find(master))
+    b = jobs.book(spark, tiny)
+    sizing.sweep_zones(b, jobs.master_of(b), n_init=1)
+    assert len(calls) == 1
