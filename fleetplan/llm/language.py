@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +65,15 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _log_share(by_lang: list[dict[str, int]], languages: list[str]) -> np.ndarray:
+def _log_share(by_lang: pa.MapArray, languages: list[str]) -> np.ndarray:
     """``log(share of the entry in the language)`` less its mean over languages, a row for each entry.
 
     An entry that a language lacks has the same small share in all of them, so
     that a language with little text does not win by the words it never saw.
     """
-    seen = np.array([[n.get(k, 0) for k in languages] for n in by_lang], np.float32).reshape(len(by_lang), len(languages))
+    seen = np.zeros((len(by_lang), len(languages)), np.float32)
+    entry = np.repeat(np.arange(len(by_lang)), np.diff(by_lang.offsets.to_numpy()))
+    seen[entry, pc.index_in(by_lang.keys, pa.array(languages, pa.string())).to_numpy()] = by_lang.items.to_numpy()
     size = seen.sum(0, dtype=np.float64)
     share = np.log(seen / (size + 100).astype(np.float32) + np.float32(0.5 / (size.max(initial=1) + 0.5 * len(by_lang))))
     return share - share.mean(1, keepdims=True) if languages else share
@@ -97,17 +100,22 @@ def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, max_entr
 
     sizes = F.broadcast(used.groupBy("lang").agg(F.sum("n").alias("size")))
 
-    def commonest(counts: DataFrame) -> DataFrame:
-        """The entries with the highest share in any one language, whatever the language's size."""
+    def commonest(counts: DataFrame) -> tuple[list[str], pa.MapArray]:
+        """The entries with the highest share in any one language, whatever the language's size, and their counts by language.
+
+        They come as an Arrow table, for which executors pick them. ``collect`` would
+        have every partition send as many candidates to Spark's driver.
+        """
         by_lang = counts.groupBy(F.col("word").alias("entry"), "lang").agg(F.sum("n").alias("n")).join(sizes, "lang")
         by_lang = by_lang.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.max(F.col("n") / F.col("size")).alias("share"))
-        return by_lang.orderBy(F.desc("share"), "entry").limit(max_entries // 2)
+        found = by_lang.orderBy(F.desc("share"), "entry").limit(max_entries // 2).select("entry", "by_lang").toArrow()
+        return found["entry"].to_pylist(), found["by_lang"].combine_chunks()
 
-    words, pieces = commonest(used).collect(), commonest(parts).collect()
+    (words, in_words), (pieces, in_pieces) = commonest(used), commonest(parts)
     used.unpersist()
-    languages = sorted({k for r in [*words, *pieces] for k in r["by_lang"]})
-    table = np.concatenate([_log_share([r["by_lang"] for r in rows], languages) for rows in (words, pieces)])
-    return LanguageModel(languages, {r["entry"]: i for i, r in enumerate(words)}, {r["entry"]: len(words) + i for i, r in enumerate(pieces)}, table)
+    languages = sorted({k for by_lang in (in_words, in_pieces) for k in by_lang.keys.unique().to_pylist()})
+    table = np.concatenate([_log_share(by_lang, languages) for by_lang in (in_words, in_pieces)])
+    return LanguageModel(languages, {w: i for i, w in enumerate(words)}, {g: len(words) + i for i, g in enumerate(pieces)}, table)
 
 
 class _Scorer:

@@ -148,6 +148,18 @@ def test_a_language_without_a_repeated_word_leaves_the_others_their_words(spark)
     assert all(r["lang"] == r["found"] for r in got)
 
 
+def test_executors_pick_the_words_that_a_language_model_keeps(spark, monkeypatch):
+    # Made-up languages. A collected top n has every partition send n candidates to Spark's driver.
+    texts = spark.createDataFrame([(i, " ".join(f"{'ab'[i % 2]}{'xyz'[(i + j) % 3] * (j + 1)}" for j in range(4)), "ab"[i % 2]) for i in range(12)], "doc_id long, text string, lang string")
+
+    def collect(self):
+        raise AssertionError("rows were collected")
+
+    monkeypatch.setattr(type(texts), "collect", collect)
+    model = language.fit_languages(texts, max_entries=8)
+    assert len(model.words) == len(model.grams) == 4 and model.table.shape == (8, 2)
+
+
 def test_a_rare_language_is_learned_beside_large_ones(spark):
     # Made-up languages; the third has three texts among 600.
     letters = {"xx": "abcdef", "yy": "defghi", "zz": "jklmn"}
