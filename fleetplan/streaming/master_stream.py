@@ -78,15 +78,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups:
     life, production time), so rebuilding a touched order reads one small
     row per batch that touched it rather than its raw lines.
     """
-    batch = batch.persist()
-    store.save_batch(batch.where(F.col("kind") == "order").select("o.*"), f"{work}/seen_orders", batch_id)
+    new_orders = store.save_batch(batch.where(F.col("kind") == "order").select("o.*"), f"{work}/seen_orders", batch_id)
     lines = batch.where(F.col("kind") == "line").select("l.*")
     partials = master_ops.line_partials(master_ops.line_weights(lines, lookups.products))
-    store.save_batch(partials, f"{work}/line_partials", batch_id)
-    changed = cut_lineage(
-        batch.select(F.coalesce(F.col("o.order_id"), F.col("l.order_id")).alias("order_id")).distinct()
-    )
-    batch.unpersist()
+    new_partials = store.save_batch(partials, f"{work}/line_partials", batch_id)
+    changed = cut_lineage(spark.read.schema("order_id long").parquet(new_orders, new_partials).distinct())
     seen_orders = store.load_batches(spark, f"{work}/seen_orders", TABLE_SCHEMAS["delivery_orders"])
     newest = seen_orders.join(changed, "order_id", "left_semi").groupBy("order_id").agg(
         F.max_by(F.struct(*seen_orders.columns), F.struct("ingested_at", "order_date", "plan_id", "destination_id")).alias("o")
@@ -111,8 +107,7 @@ def refresh_plans(spark: SparkSession, rebuilt: DataFrame, lookups: OrderBook, w
     m = cut_lineage(master.join(plans, "plan_id", "left_semi"))
     zoned = sector_zones(m, lookups.plans)
     planned = dispatch(lookups, m, zoned)
-    outcomes = cut_lineage(planned.final_outcomes())
-    store.upsert(outcomes, plans, f"{work}/plan_outcomes", "plan_id")
+    store.upsert(planned.final_outcomes(), plans, f"{work}/plan_outcomes", "plan_id")
 
 
 def run_master_stream(spark: SparkSession, orders_landing: str, lines_landing: str, lookups: OrderBook, work: str,

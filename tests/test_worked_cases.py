@@ -146,6 +146,14 @@ def test_stop_timeline_rests(spark):
     assert [r["rested"] for r in got[1:]] == [False, False, True, True, True]
 
 
+def test_routes_of_few_bytes_are_folded_on_all_cores(spark):
+    stops = _stops(spark, [0.0, 1.0, 2.0], [None] * 3)
+    ranked = spark.createDataFrame([(1, 0, i, i, 5.0) for i in range(1, 4)], "plan_id long, zone_id int, order_id long, order_rank int, weight_kg double")
+    matches = spark.createDataFrame([(1, 0, 1, 10.0)], "plan_id long, zone_id int, route_id int, capacity_kg double")
+    for folded in (routing.sequence_stops(stops), loading.admit_orders(ranked, matches, largest=3)):
+        assert folded.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_sequence_and_backlog_example(spark):
     stops = _stops(spark, [0.0, 1.0, 2.0, 6.0], [None, 100.0, 1000.0, 2000.0])
     seq = routing.sequence_stops(stops).orderBy("stop_seq").collect()
